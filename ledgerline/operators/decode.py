@@ -254,14 +254,15 @@ def order_request_rejects(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ order-created events
 
-def decode_order_events(log: DataFrame) -> DataFrame:
+def decode_order_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode an order-created event log; a record that is not an object with
-    string fields ``id`` and ``value`` raises when the plan runs."""
+    string fields ``id`` and ``value`` raises when the plan runs. Columns in
+    ``keep`` are carried along."""
     parsed = _with_fields(log, "value", schemas.CREATED_ORDER)
     values, problem = _checked_fields(schemas.CREATED_ORDER)
     reason = _payload_reason(F.col("value"), problem)
     return parsed.select(
-        "key",
+        *keep, "key",
         F.when(reason.isNull(), values[0])
          .otherwise(F.raise_error(F.concat(F.lit("undecodable order event: "), reason)))
          .alias("id"),
