@@ -26,9 +26,22 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def floor_div(value: Column, width: int) -> Column:
+    """Exact floor of ``value / width`` for integral values.
+
+    Subtracting the non-negative remainder leaves an exact multiple of
+    ``width``, whose quotient is exact (for magnitudes below 2**53, which
+    covers epoch microseconds and log offsets). Dividing the raw value as a
+    double could round a value just below a bucket border into the next
+    bucket."""
+    v = value.cast("bigint")
+    w = F.lit(int(width)).cast("bigint")
+    return ((v - F.pmod(v, w)) / w).cast("bigint")
+
+
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_seconds * MICROS_PER_SECOND)).cast("bigint")
+    return floor_div(F.unix_micros(ts), width_seconds * MICROS_PER_SECOND)
 
 
 def bucket_start(bucket: Column, width_seconds: int) -> Column:

@@ -27,23 +27,41 @@ _FIELDS = "_fields"
 
 
 def _with_fields(df: DataFrame, raw: str, fields: list[J.Field]) -> DataFrame:
-    """Parse ``raw`` once and split the object into per-field variants."""
-    return (df.withColumn(_VARIANT, J.parse_json(F.col(raw)))
-            .withColumn(_FIELDS, J.object_fields(F.col(_VARIANT), [f.name for f in fields])))
+    """Parse ``raw`` once, split the object into per-field variants and
+    project each field's kind and typed value."""
+    parsed = (df.withColumn(_VARIANT, J.parse_json(F.col(raw)))
+              .withColumn(_FIELDS, J.object_fields(F.col(_VARIANT), [f.name for f in fields])))
+    return _with_kinds(parsed, fields)
 
 
 def _checked_fields(fields: list[J.Field]) -> tuple[list[Column], Column]:
-    """Typed columns for ``fields`` and the first problem among them."""
+    """Typed columns for ``fields`` and the first problem among them.
+
+    Expects the per-field kinds and values already projected as columns
+    (see :func:`_with_kinds`), so each ``schema_of_variant`` runs once per
+    field rather than once per branch of the problem ``CASE``.
+    """
     values, problems = [], []
     for field in fields:
-        field_variant = F.col(_FIELDS)[field.name]
-        kind = J.json_kind(field_variant)
-        value = J.field_value(field_variant, field)
+        kind, value = F.col(f"_kind_{field.name}"), F.col(f"_value_{field.name}")
         values.append(value.alias(field.name))
         problems.append(J.field_problem(kind, value, field))
     return values, J.first_problem(problems)
 
 
+def _with_kinds(parsed: DataFrame, fields: list[J.Field]) -> DataFrame:
+    """Project each field's JSON kind and typed value as its own column.
+
+    Catalyst does not merge this projection into the next one, because the
+    next one references these non-trivial expressions several times."""
+    cols = []
+    for field in fields:
+        field_variant = F.col(_FIELDS)[field.name]
+        cols.append(J.json_kind(field_variant).alias(f"_kind_{field.name}"))
+        cols.append(J.field_value(field_variant, field).alias(f"_value_{field.name}"))
+    return parsed.select("*", *cols)
+
+
 def _payload_reason(raw: Column, field_problem: Column, null_reason: str = "null value") -> Column:
     return (F.when(raw.isNull(), F.lit(null_reason))
             .when(F.col(_VARIANT).isNull(), F.lit("broken JSON"))

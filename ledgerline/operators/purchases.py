@@ -109,7 +109,7 @@ def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WIN
     width = times.parse_interval_seconds(within)
     width_us = int(round(width * 1_000_000))
     timed = purchase_event_millis(branches, zone).withColumn("_t", F.unix_micros("eventTime"))
-    bucket = F.floor(F.col("_t") / F.lit(width_us)).cast("bigint")
+    bucket = times.floor_div(F.col("_t"), width_us)
     coffee = (timed.where(F.col("branch") == "coffee").where(F.col("branchKey").isNotNull())
               .select(F.col("branchKey").alias("c_key"), bucket.alias("c_bucket"),
                       F.col("_t").alias("c_t"), F.col("partition").alias("coffeePartition"),

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import times
+
 _CHUNK = "_chunk"
 
 
@@ -71,4 +73,4 @@ def fill_forward(df: DataFrame, by: list[str], order: list[str], value: str,
 
 def offset_chunk(offset: Column, width: int = 1 << 20) -> Column:
     """Chunk index of a log offset: consecutive ranges of ``width`` offsets."""
-    return F.floor(offset / F.lit(width)).cast("bigint")
+    return times.floor_div(offset, width)

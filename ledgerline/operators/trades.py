@@ -102,7 +102,7 @@ def trade_sessions(trades: DataFrame, gap: str | int = SESSION_GAP,
     chunk_us = chunk_seconds * 1_000_000
     g = SESSION_GROUP
     timed = (trades.select(*g, F.unix_micros("eventTime").alias("_us"))
-             .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("bigint")))
+             .withColumn("_chunk", times.floor_div(F.col("_us"), chunk_us)))
     in_chunk = Window.partitionBy(*g, "_chunk").orderBy("_us")
     starts = F.when(F.lag("_us").over(in_chunk).isNull()
                     | (F.col("_us") - F.lag("_us").over(in_chunk) > F.lit(gap_us)), 1).otherwise(0)
