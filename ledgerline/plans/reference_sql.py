@@ -228,6 +228,9 @@ DECODE_TRADES_SQL = f"WITH {TRADES_CTE} SELECT * FROM trades"
 TRADE_REJECTS_SQL = f"""SELECT partition, "offset", "timestamp", key, value, reason
   FROM ({CHECKED_TRADES}) c WHERE reason IS NOT NULL"""
 DECODE_NEWS_SQL = f"WITH {NEWS_CTE} SELECT * FROM news"
+NEWS_REJECTS_SQL = f"""WITH {NEWS_CTE}
+  SELECT partition, "offset", "timestamp", key, value, reason FROM news_checked
+  WHERE value IS NOT NULL AND reason IS NOT NULL"""
 DECODE_CUSTOMER_NAMES_SQL = """
   SELECT partition, "offset", "timestamp", key AS customerId, value AS name, value IS NULL AS deleted
   FROM customer_log"""
@@ -289,6 +292,10 @@ ENRICHED_TRADE_SESSIONS_SQL = f"""WITH {SESSIONS_CTE}, {NEWS_CTE}, {AS_OF_CTE},
 
 DECODE_BEER_SALES_SQL = f"""SELECT partition, "offset", "timestamp", key, currency, totalSale, numberCases, beeType
   FROM ({CHECKED_BEER}) c WHERE reason IS NULL"""
+BEER_SALE_REJECTS_SQL = f"""SELECT partition, "offset", "timestamp", key, value, reason
+  FROM ({CHECKED_BEER}) c WHERE reason IS NOT NULL"""
+BEER_TIME_ERRORS_SQL = f"""WITH {BEER_REPAIRED_CTE}
+  SELECT partition, "offset", "timestamp", key, value FROM repaired WHERE eventTime IS NULL"""
 REPAIR_BEER_TIMESTAMPS_SQL = f"""WITH {BEER_REPAIRED_CTE}
   SELECT partition, "offset", "timestamp", eventTime FROM repaired WHERE eventTime IS NOT NULL"""
 CONVERT_BEER_CURRENCY_SQL = f"""
@@ -332,6 +339,7 @@ ALL: dict[str, str] = {
     "decode_trades": DECODE_TRADES_SQL,
     "trade_rejects": TRADE_REJECTS_SQL,
     "decode_news": DECODE_NEWS_SQL,
+    "news_rejects": NEWS_REJECTS_SQL,
     "decode_customer_names": DECODE_CUSTOMER_NAMES_SQL,
     "latest_news_by_industry": LATEST_NEWS_BY_INDUSTRY_SQL,
     "latest_customer_names": LATEST_CUSTOMER_NAMES_SQL,
@@ -348,6 +356,7 @@ ALL: dict[str, str] = {
     "news_session_messages": NEWS_SESSION_MESSAGES_SQL,
     "enriched_trade_sessions": ENRICHED_TRADE_SESSIONS_SQL,
     "decode_beer_sales": DECODE_BEER_SALES_SQL,
+    "beer_sale_rejects": BEER_SALE_REJECTS_SQL,
     "repair_beer_timestamps": REPAIR_BEER_TIMESTAMPS_SQL,
     "convert_beer_currency": CONVERT_BEER_CURRENCY_SQL,
     "route_beer_sales": ROUTE_BEER_SALES_SQL,

@@ -18,6 +18,17 @@ def decode_beer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_beer_sales(beer_log(spark, data_dir))
 
 
+def beer_sale_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beer sale records that fail strict decoding, with a reason."""
+    return decode.beer_sale_rejects(beer_log(spark, data_dir))
+
+
+def beer_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beer sale records with an invalid time and no earlier valid time in
+    their log partition: the errors the time repair reports."""
+    return S.unrepairable_records(beer_log(spark, data_dir))
+
+
 def repair_beer_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.repair_timestamps(beer_log(spark, data_dir))
 

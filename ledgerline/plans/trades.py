@@ -43,6 +43,12 @@ def decode_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return _news(spark, data_dir)
 
 
+def news_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News changes whose value is neither a deletion nor a well-formed
+    FinancialNews, kept with their raw key and value and a reason."""
+    return decode.news_rejects(read_log(spark, table_path(data_dir, "news_log")))
+
+
 def decode_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_customer_names(read_log(spark, table_path(data_dir, "customer_log")))
 

@@ -26,6 +26,7 @@ QUERIES = {
     "decode_trades": trades.decode_trades,
     "trade_rejects": trades.trade_rejects,
     "decode_news": trades.decode_news,
+    "news_rejects": trades.news_rejects,
     "decode_customer_names": trades.decode_customer_names,
     "latest_news_by_industry": trades.latest_news_by_industry,
     "latest_customer_names": trades.latest_customer_names,
@@ -42,6 +43,7 @@ QUERIES = {
     "news_session_messages": trades.news_session_messages,
     "enriched_trade_sessions": trades.enriched_trade_sessions,
     "decode_beer_sales": sales.decode_beer_sales,
+    "beer_sale_rejects": sales.beer_sale_rejects,
     "repair_beer_timestamps": sales.repair_beer_timestamps,
     "convert_beer_currency": sales.convert_beer_currency,
     "route_beer_sales": sales.route_beer_sales,
