@@ -33,5 +33,5 @@ def test_point_lookup_pushes_the_filter_and_prunes_columns(spark, sf001, tmp_pat
     path = str(tmp_path / "volumes")
     trades.share_volume(spark, sf001).write.parquet(path)
     plan = physical_plan(trades.volumes_by_symbol(spark, path, ["QJC"]).select("symbol", "shares"))
-    assert "In(symbol, [QJC])" in plan
+    assert "EqualTo(symbol,QJC)" in plan
     assert "ReadSchema: struct<symbol:string,shares:bigint>" in plan
