@@ -16,6 +16,15 @@ from ledgerline.operators.orders import EVENT_KEY
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def rekey(df: DataFrame, key) -> DataFrame:
+    """Replace the record key with ``key`` (a column or column name) as text.
+
+    A narrow projection: the rows stay where they are, and a later write or
+    aggregation on the key does any repartitioning."""
+    expr = F.col(key) if isinstance(key, str) else key
+    return df.withColumn("key", expr.cast("string"))
+
+
 def to_json(*cols) -> F.Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 

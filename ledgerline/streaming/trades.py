@@ -164,3 +164,16 @@ def latest_top_symbols(spark: SparkSession, top_root: str) -> DataFrame:
     emitted = sinks.read_batches(spark, top_root)
     latest = F.max_by(F.struct("top"), F.col("batch"))
     return emitted.groupBy("industry").agg(latest.alias("_r")).select("industry", "_r.top")
+
+
+def read_volume_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Current volumes straight from the state store of the running volume
+    query (Spark's ``statestore`` reader over its checkpoint): symbol, total
+    and first-seen industry as of the last committed batch."""
+    state = spark.read.format("statestore").load(f"{checkpoint_dir}/volumes")
+    # The state value holds the aggregation buffers in the order of the
+    # aggregates: the running sum first, then the first-seen industry.
+    buffers = state.select("value.*").columns
+    return state.select(F.col("key.symbol").alias("symbol"),
+                        F.col(f"value.`{buffers[0]}`").cast("bigint").alias("shares"),
+                        F.col(f"value.`{buffers[1]}`").alias("industry"))
