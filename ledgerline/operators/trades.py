@@ -65,6 +65,16 @@ def top_symbols(volumes: DataFrame, n: int = TOP_N) -> DataFrame:
                 e["industry"].alias("industry"))).alias("top")))
 
 
+def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Each industry's top five after every trade: one row per trade with
+    the top five of the traded symbol's first-seen industry. See
+    :mod:`ledgerline.operators.top_updates`."""
+    from ledgerline.operators import top_updates
+    updates = share_volume_updates(trades, chunk_offsets)
+    return top_updates.top_symbols_updates(
+        updates, sequences.offset_chunk(F.col("offset"), chunk_offsets))
+
+
 def top_symbols_as_written(volumes: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` smallest volumes over all industries, ties by symbol: the
     ranking a single shared ascending queue produces. Planned as a top-k

@@ -75,6 +75,11 @@ def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.top_symbols(T.share_volume(_trades(spark, data_dir)))
 
 
+def top_symbols_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's top five after every trade."""
+    return T.top_symbols_updates(_trades(spark, data_dir))
+
+
 def top_symbols_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.top_symbols_as_written(T.share_volume(_trades(spark, data_dir)))
 

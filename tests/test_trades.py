@@ -124,3 +124,41 @@ def test_latest_by_key_drops_deleted_keys(spark):
         (0, 0, at(0), "k", "a"), (0, 1, at(1), "k", "b"), (0, 2, at(2), "k", None),
         (1, 0, at(0), "j", ""), (1, 5, at(5), "j", None), (1, 9, at(9), "j", "back")]))
     assert {r.customerId: r.name for r in tables.latest_customer_names(changes).collect()} == {"j": "back"}
+
+
+def test_top_five_after_every_trade_matches_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    symbols = [f"S{i}" for i in range(9)]
+    home = {s: ("a" if i % 3 else "b") for i, s in enumerate(symbols)}
+    rows, trades_in_order = [], []
+    for o in range(120):
+        sym = rnd.choice(symbols)
+        shares = rnd.choice([0, 1, 5, 20, 100])
+        # Some trades give the symbol another industry; its first-seen one counts.
+        industry = home[sym] if rnd.random() > 0.1 else "other"
+        p = rnd.randint(0, 1)
+        rows.append(trade_row(o, trade(sym, industry, "c", shares), at(o), partition=p))
+        trades_in_order.append((o, p, sym, shares, industry))
+    trades = decode.decode_trades(log_frame(spark, rows))
+    got = {(r.partition, r.offset): (r.industry, [(e.symbol, e.shares) for e in r.top])
+           for r in Tr.top_symbols_updates(trades, chunk_offsets=16).collect()}
+    first, totals, want = {}, {}, {}
+    for o, p, sym, shares, industry in trades_in_order:
+        first.setdefault(sym, industry)
+        totals[sym] = totals.get(sym, 0) + shares
+        ind = first[sym]
+        ranked = sorted(((s, v) for s, v in totals.items() if first[s] == ind), key=lambda kv: (-kv[1], kv[0]))
+        want[(p, o)] = (ind, ranked[:5])
+    assert got == want
+
+
+def test_last_update_per_industry_is_the_final_top_five(spark, sf001):
+    from pyspark.sql import functions as F
+    from ledgerline.plans import trades as plans
+    updates = plans.top_symbols_updates(spark, sf001)
+    last = (updates.groupBy("industry")
+            .agg(F.max_by("top", F.struct("offset", "partition")).alias("top")).collect())
+    final = {r.industry: [tuple(e) for e in r.top] for r in plans.top_symbols(spark, sf001).collect()}
+    assert {r.industry: [tuple(e) for e in r.top] for r in last} == final
+    assert updates.count() == plans.decode_trades(spark, sf001).count()
