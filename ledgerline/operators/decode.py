@@ -115,12 +115,14 @@ def _keep(checked: DataFrame, condition: Column, columns: list[str]) -> DataFram
 
     A plain ``where`` would be pushed below the check's projection with the
     whole check inlined into the predicate once per reference, re-parsing
-    the payload dozens of times per row. A generator that emits one row for a
-    kept record and none otherwise is not moved below the projection, so the
-    check is computed once.
+    the payload dozens of times per row. Emitting the kept rows through an
+    ``inline`` generator keeps the check computed once, in one projection.
+    Every output column comes out of the generator, so filters applied
+    downstream (the spend threshold, say) also stay above it instead of being
+    pushed down with the field parsing inlined into them.
     """
-    once = F.explode(F.when(condition, F.array(F.lit(True))))
-    return checked.select(*columns, once.alias("_kept")).drop("_kept")
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return checked.select(F.inline(kept))
 
 
 def accepted(checked: DataFrame, columns: list[str]) -> DataFrame:

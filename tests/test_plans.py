@@ -35,3 +35,10 @@ def test_point_lookup_pushes_the_filter_and_prunes_columns(spark, sf001, tmp_pat
     plan = physical_plan(trades.volumes_by_symbol(spark, path, ["QJC"]).select("symbol", "shares"))
     assert "EqualTo(symbol,QJC)" in plan
     assert "ReadSchema: struct<symbol:string,shares:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["decode_purchases", "masked_purchases", "reward_balances",
+                                  "purchase_rejects", "decode_trades", "route_beer_sales"])
+def test_each_payload_is_parsed_once(spark, sf001, name):
+    plan = physical_plan(QUERIES[name](spark, sf001))
+    assert plan.count("parseJson(value") == 1, plan
