@@ -17,6 +17,8 @@ CURRENCY_RATES = {"dollars": 1.0, "euros": 1.9, "pounds": 1.9}
 DOMESTIC = "domestic"
 INTERNATIONAL = "international"
 EPOCH = "1970-01-01 00:00:00"
+# Exact type of a DECIMAL(18,4) sale times a DECIMAL(12,6) rate.
+CONVERTED_TYPE = "decimal(31,10)"
 
 
 def valid_record_time() -> F.Column:
@@ -61,16 +63,12 @@ def convert_currency(sales: DataFrame) -> DataFrame:
     ``totalSale`` is the exact product type DECIMAL(31,10)."""
     converted = F.col("totalSale") * F.col("currency")
     return (sales
-            .withColumn("totalSale", F.when(is_domestic(), F.col("totalSale").cast(converted_type()))
+            .withColumn("totalSale", F.when(is_domestic(), F.col("totalSale").cast(CONVERTED_TYPE))
                         .otherwise(converted))
             .withColumn("currency", F.when(is_domestic(), F.col("currency"))
                         .otherwise(F.lit(1).cast("decimal(12,6)"))))
 
 
-def converted_type() -> str:
-    return "decimal(31,10)"
-
-
 def route_sales(sales: DataFrame) -> DataFrame:
     """Route on the rate before conversion, then convert."""
     routed = sales.withColumn("route", F.when(is_domestic(), F.lit(DOMESTIC)).otherwise(F.lit(INTERNATIONAL)))

@@ -25,6 +25,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Settings for a large cluster.
+
+    Shuffles start with about four partitions per core. Adaptive execution
+    then merges small ones to the advisory size and splits skewed ones, so
+    the count only has to be large enough that no partition of the biggest
+    shuffle outgrows executor memory. ``input_bytes``, when given, raises
+    the count so that each initial partition holds at most about 256 MB.
+    """
+    partitions = 4 * total_cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (256 << 20))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -95,6 +95,7 @@ def write_log(df: DataFrame, path: str, mode: str = "append",
     if cluster_by is not None:
         n = partitions or df.sparkSession.sparkContext.defaultParallelism
         out = (df.withColumn("partition", F.pmod(F.hash(F.col(cluster_by)), F.lit(n)).cast("int"))
-               .repartition(n, "partition")
-               .sortWithinPartitions("partition", *(c for c in ["offset"] if c in df.columns)))
+               .repartition(n, "partition"))
+        if "offset" in df.columns:
+            out = out.sortWithinPartitions("partition", "offset")
     out.write.mode(mode).parquet(path)

@@ -73,3 +73,18 @@ def test_trade_records_of_a_symbol_share_a_partition(spark):
     back = spark.read.parquet(out)
     per_symbol = back.groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
     assert back.count() == 40 and all(r.n == 1 for r in per_symbol)
+
+
+def test_tap_and_rekey_leave_rows_unchanged(spark, capsys):
+    from ledgerline.sources.tap import tap
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert tap(df, "label").collect() == df.collect()
+    assert "label" in capsys.readouterr().out
+    rekeyed = encode.rekey(df, F.col("v") * 10)
+    assert [r.key for r in rekeyed.orderBy("v").collect()] == ["10", "20"]
+
+
+def test_cluster_conf_scales_with_cores_and_input():
+    from ledgerline.session import cluster_conf
+    assert cluster_conf(8000)["spark.sql.shuffle.partitions"] == "32000"
+    assert int(cluster_conf(100, 100 << 40)["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
