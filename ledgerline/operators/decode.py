@@ -125,6 +125,18 @@ def _keep(checked: DataFrame, condition: Column, columns: list[str]) -> DataFram
     return checked.select(F.inline(kept))
 
 
+def for_staging(checked: DataFrame, raw: tuple[str, ...] = ("key", "value", "body")) -> DataFrame:
+    """Shape a checked table for storage: the raw key and value are kept only
+    on rejected rows (accepted rows carry their typed fields), and ``valid``
+    (1 or 0, which partition discovery reads back as a number) is added for
+    ``partitionBy``, so readers of either side prune the other."""
+    bad = F.col("reason").isNotNull()
+    out = checked
+    for c in [c for c in raw if c in checked.columns]:
+        out = out.withColumn(c, F.when(bad, F.col(c)))
+    return out.withColumn("valid", F.when(bad, 0).otherwise(1))
+
+
 def accepted(checked: DataFrame, columns: list[str]) -> DataFrame:
     return _keep(checked, F.col("reason").isNull(), columns)
 

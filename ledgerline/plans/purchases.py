@@ -124,10 +124,13 @@ def run_purchase_flow(spark: SparkSession, data_dir: str, out_dir: str | None =
         "checked", "purchase_rejects", "masked", "masked_log", "employee_audit",
         "department_branches", "correlated_purchases", "purchase_patterns",
         "running_rewards"]}
-    decode.check_purchases(src).write.mode("overwrite").parquet(paths["checked"])
+    staged = decode.for_staging(decode.check_purchases(src))
+    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
-    decode.rejected(checked, decode.REJECT_ROW).write.mode("overwrite").parquet(paths["purchase_rejects"])
-    masked_feed = P.mask_purchases(decode.accepted(checked, decode.PURCHASE_ROW))
+    rejects = decode.rejected(checked.where(F.col("valid") == 0), decode.REJECT_ROW)
+    rejects.write.mode("overwrite").parquet(paths["purchase_rejects"])
+    accepted = decode.accepted(checked.where(F.col("valid") == 1), decode.PURCHASE_ROW)
+    masked_feed = P.mask_purchases(accepted)
     masked_feed.write.mode("overwrite").parquet(paths["masked"])
     masked = spark.read.parquet(paths["masked"])
     encode.encode_masked_purchases(masked).write.mode("overwrite").parquet(paths["masked_log"])

@@ -56,14 +56,20 @@ def run_beer_sales_flow(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_work_dir(spark, "beer-sales-flow")
     paths = {name: f"{out}/{name}" for name in
              ["checked", "time_errors", "rejects", "domestic", "international"]}
-    S.with_repaired_time(decode.check_beer_sales(beer_log(spark, data_dir))).write.mode(
-        "overwrite").parquet(paths["checked"])
+    repaired = S.with_repaired_time(decode.check_beer_sales(beer_log(spark, data_dir)))
+    # Time errors keep their raw record too, so they count as not valid here;
+    # the record key is part of the routed output and is kept on every row.
+    no_time = F.when(F.col("eventTime").isNull(), F.lit("no valid time"))
+    staged = decode.for_staging(repaired.withColumn("reason", F.coalesce(F.col("reason"), no_time)),
+                                raw=("value",))
+    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
     (checked.where(F.col("eventTime").isNull())
      .select("partition", "offset", "timestamp", "key", "value")
      .write.mode("overwrite").parquet(paths["time_errors"]))
-    decode.rejected(checked, decode.REJECT_ROW).write.mode("overwrite").parquet(paths["rejects"])
-    usable = checked.where(F.col("reason").isNull() & F.col("eventTime").isNotNull())
+    (checked.where((F.col("valid") == 0) & (F.col("reason") != "no valid time"))
+     .select(*decode.REJECT_ROW).write.mode("overwrite").parquet(paths["rejects"]))
+    usable = checked.where(F.col("valid") == 1)
     routed = S.route_sales(usable).select(*S.ROUTED_ROW)
     for route in (S.DOMESTIC, S.INTERNATIONAL):
         routed.where(F.col("route") == route).write.mode("overwrite").parquet(paths[route])

@@ -137,10 +137,12 @@ def run_trade_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     paths = {name: f"{out}/{name}" for name in [
         "checked", "trade_rejects", "share_volume", "share_volume_updates", "top_symbols",
         "trade_sessions", "customer_session_messages", "news_session_messages"]}
-    decode.check_trades(trade_log(spark, data_dir)).write.mode("overwrite").parquet(paths["checked"])
+    staged = decode.for_staging(decode.check_trades(trade_log(spark, data_dir)))
+    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
-    decode.rejected(checked, decode.REJECT_ROW).write.mode("overwrite").parquet(paths["trade_rejects"])
-    trades = decode.accepted(checked, decode.TRADE_ROW)
+    rejects = decode.rejected(checked.where(F.col("valid") == 0), decode.REJECT_ROW)
+    rejects.write.mode("overwrite").parquet(paths["trade_rejects"])
+    trades = decode.accepted(checked.where(F.col("valid") == 1), decode.TRADE_ROW)
     T.share_volume(trades).write.mode("overwrite").parquet(paths["share_volume"])
     volumes = spark.read.parquet(paths["share_volume"])
     T.share_volume_updates(trades).write.mode("overwrite").parquet(paths["share_volume_updates"])
