@@ -145,7 +145,8 @@ def reward_points(masked: DataFrame) -> DataFrame:
             .withColumn("currentRewardPoints", F.col("purchaseTotal").cast("bigint")))
 
 
-def running_rewards(masked: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def running_rewards(masked: DataFrame, chunk_seconds: int = 3600,
+                    hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Reward rows with each customer's running point total in arrival order.
 
     The running sum is split by hour of arrival (see
@@ -155,7 +156,8 @@ def running_rewards(masked: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     points = reward_points(masked)
     totals = sequences.running_total(
         points, by=["customerId"], order=ARRIVAL_ORDER, value="currentRewardPoints",
-        chunk=times.time_bucket(F.col("timestamp"), chunk_seconds), out="totalRewardPoints")
+        chunk=times.time_bucket(F.col("timestamp"), chunk_seconds), out="totalRewardPoints",
+        hot_rows=hot_rows)
     return totals.select("partition", "offset", "customerId", "purchaseTotal",
                          F.col("totalRewardPoints").cast("bigint").alias("totalRewardPoints"),
                          "currentRewardPoints",

@@ -32,14 +32,15 @@ def share_volume(trades: DataFrame) -> DataFrame:
         F.sum(F.col("shares").cast("bigint")).alias("shares"), first.alias("industry"))
 
 
-def share_volume_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+def share_volume_updates(trades: DataFrame, chunk_offsets: int = 1 << 20,
+                         hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """A symbol's new total after each of its trades, with its first-seen
     industry. The running sum is chunked by offset range so a hot symbol is
     spread over many tasks."""
     running = sequences.running_total(
         trades.select("partition", "offset", "symbol", F.col("shares").cast("bigint").alias("shares")),
         by=["symbol"], order=SYMBOL_ORDER, value="shares",
-        chunk=sequences.offset_chunk(F.col("offset"), chunk_offsets), out="total")
+        chunk=sequences.offset_chunk(F.col("offset"), chunk_offsets), out="total", hot_rows=hot_rows)
     first = trades.groupBy("symbol").agg(
         F.min_by(F.col("industry"), F.struct(*[F.col(c) for c in SYMBOL_ORDER])).alias("industry"))
     return (running.join(first, "symbol")
@@ -65,12 +66,13 @@ def top_symbols(volumes: DataFrame, n: int = TOP_N) -> DataFrame:
                 e["industry"].alias("industry"))).alias("top")))
 
 
-def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20,
+                        hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Each industry's top five after every trade: one row per trade with
     the top five of the traded symbol's first-seen industry. See
     :mod:`ledgerline.operators.top_updates`."""
     from ledgerline.operators import top_updates
-    updates = share_volume_updates(trades, chunk_offsets)
+    updates = share_volume_updates(trades, chunk_offsets, hot_rows)
     return top_updates.top_symbols_updates(
         updates, sequences.offset_chunk(F.col("offset"), chunk_offsets))
 
@@ -169,7 +171,8 @@ def customer_session_messages(sessions: DataFrame, names: DataFrame) -> DataFram
         "customerId", "symbol", "industry", "sessionStart", "count", "customerName", "message")
 
 
-def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3600,
+                    hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Add the industry news current at each session's last trade.
 
     As-of join: the latest decoded news change of the same industry key with
@@ -188,7 +191,7 @@ def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3
     both = session_rows.unionByName(news_rows, allowMissingColumns=True)
     filled = sequences.fill_forward(
         both, by=["industry"], order=["_t", "_kind", "_offset", "_partition"], value="_change",
-        chunk=times.time_bucket(F.col("_t"), chunk_seconds), out="_current")
+        chunk=times.time_bucket(F.col("_t"), chunk_seconds), out="_current", hot_rows=hot_rows)
     live = ~F.col("_current.deleted")
     return (filled.where(F.col("_kind") == 1)
             .withColumn("newsIndustry", F.when(live, F.col("_current.newsIndustry")))

@@ -46,8 +46,11 @@ def test_demo_correlation_keeps_coffee_time_first(demo_masked):
 
 
 def test_demo_rewards_follow_arrival_not_event_time(demo_masked):
-    rows = {r.offset: r.totalRewardPoints for r in P.running_rewards(demo_masked).collect()}
-    assert rows == {0: 2000, 1: 4000, 2: 2000, 3: 6000, 6: 2000, 7: 200, 8: 2200}
+    want = {0: 2000, 1: 4000, 2: 2000, 3: 6000, 6: 2000, 7: 200, 8: 2200}
+    for hot_rows in (None, 1, 10 ** 6):
+        rows = {r.offset: r.totalRewardPoints
+                for r in P.running_rewards(demo_masked, chunk_seconds=1, hot_rows=hot_rows).collect()}
+        assert rows == want
 
 
 def test_demo_balances(spark, demo_masked):

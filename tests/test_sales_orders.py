@@ -52,7 +52,7 @@ def test_repair_across_offset_chunks_matches_brute_force(spark):
                 last[p] = t
             if p in last:
                 want[(p, o)] = last[p]
-    got = sales.with_repaired_time(log_frame(spark, rows), chunk_offsets=16).where("eventTime is not null")
+    got = sales.with_repaired_time(log_frame(spark, rows), chunk_offsets=16, hot_rows=1).where("eventTime is not null")
     assert {(r.partition, r.offset): r.eventTime for r in got.collect()} == want
 
 
