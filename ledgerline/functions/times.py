@@ -17,6 +17,11 @@ def local_to_instant(local: Column, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit(zone), F.current_timezone(), local).cast("timestamp")
 
 
+def utc_instant(text: str) -> Column:
+    """TIMESTAMP for a date-time text read as UTC, whatever the session zone."""
+    return local_to_instant(F.lit(text).cast("timestamp_ntz"), "UTC")
+
+
 def cut_to_millis(ts: Column) -> Column:
     """Drop the sub-millisecond part of a TIMESTAMP (toward the past)."""
     return F.timestamp_millis(F.unix_millis(ts))

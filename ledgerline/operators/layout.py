@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json_fields as J
+from ledgerline.functions import times
 
 BUCKETS = 8
 
@@ -50,8 +51,9 @@ def write_clustered(log: DataFrame, path: str, buckets: int = BUCKETS, files: in
 
 def committed_positions(log: DataFrame, stop) -> DataFrame:
     """Committed position per log partition: the largest offset among its
-    records stamped before ``stop``. One partially aggregated group-by."""
-    before = F.col("timestamp") < F.lit(stop).cast("timestamp")
+    records stamped before ``stop`` (UTC date-time text). One partially
+    aggregated group-by."""
+    before = F.col("timestamp") < times.utc_instant(stop)
     return (log.groupBy("partition")
             .agg(F.max(F.when(before, F.col("offset"))).alias("committed")))
 

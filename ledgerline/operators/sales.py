@@ -16,13 +16,13 @@ CURRENCY_RATES = {"dollars": 1.0, "euros": 1.9, "pounds": 1.9}
 
 DOMESTIC = "domestic"
 INTERNATIONAL = "international"
-EPOCH = "1970-01-01 00:00:00"
 # Exact type of a DECIMAL(18,4) sale times a DECIMAL(12,6) rate.
 CONVERTED_TYPE = "decimal(31,10)"
 
 
 def valid_record_time() -> F.Column:
-    return F.col("timestamp") >= F.lit(EPOCH).cast("timestamp")
+    """Record times at or after 1970-01-01T00:00:00 UTC are valid."""
+    return F.col("timestamp") >= F.timestamp_micros(F.lit(0))
 
 
 def with_repaired_time(log: DataFrame, chunk_offsets: int = 1 << 20,

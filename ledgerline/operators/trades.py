@@ -94,9 +94,9 @@ def industry_share_volume(volumes: DataFrame) -> DataFrame:
 
 
 def volume_snapshot(trades: DataFrame, at) -> DataFrame:
-    """Volumes as a running job shows them at instant ``at``: only trades
-    whose event time is before it count."""
-    return share_volume(trades.where(F.col("eventTime") < F.lit(at).cast("timestamp")))
+    """Volumes as a running job shows them at ``at`` (UTC date-time text):
+    only trades whose event time is before it count."""
+    return share_volume(trades.where(F.col("eventTime") < times.utc_instant(at)))
 
 
 def trade_sessions(trades: DataFrame, gap: str | int = SESSION_GAP,

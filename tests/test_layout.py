@@ -88,3 +88,16 @@ def test_cluster_conf_scales_with_cores_and_input():
     from ledgerline.session import cluster_conf
     assert cluster_conf(8000)["spark.sql.shuffle.partitions"] == "32000"
     assert int(cluster_conf(100, 100 << 40)["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_instants_do_not_depend_on_the_session_zone(spark, sf001):
+    from ledgerline.plans import purchases, sales, trades
+    queries = [trades.volume_snapshot, purchases.purchase_log_resume, sales.repair_beer_timestamps,
+               purchases.purchase_event_time]
+    in_utc = [sorted(q(spark, sf001).collect()) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = [sorted(q(spark, sf001).collect()) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere
