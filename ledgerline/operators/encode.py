@@ -38,6 +38,15 @@ def encode_masked_purchases(masked: DataFrame) -> DataFrame:
                          to_json(*schemas.PURCHASE_COLUMNS).alias("value"))
 
 
+def encode_transactions(purchases: DataFrame) -> DataFrame:
+    """Transaction records keyed by the purchase's {customerId, date}, valued
+    {item, price} as :func:`ledgerline.operators.purchases.to_transactions`
+    builds them (``item`` holds the customer id)."""
+    key = to_json(F.col("customerId"), F.col("date"))
+    value = to_json(F.col("customerId").alias("item"), F.col("price"))
+    return purchases.select("partition", "offset", key.alias("key"), value.alias("value"))
+
+
 def encode_trade_records(trades: DataFrame) -> DataFrame:
     """Trades keyed by symbol, valued with the eight Stock fields."""
     return trades.select("partition", "offset", F.col("symbol").alias("key"),

@@ -92,6 +92,12 @@ def purchase_event_time(spark: SparkSession, data_dir: str, zone: str = "UTC") -
     return P.purchase_event_time(decode.decode_purchases(purchase_log(spark, data_dir)), zone)
 
 
+def write_purchases_by_customer(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the purchase log split into eight customer buckets, each ordered
+    by customer and arrival."""
+    layout.write_clustered(purchase_log(spark, data_dir), out_dir)
+
+
 def cluster_purchases_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket of every purchase record; a customer's records share one."""
     return layout.cluster_by_customer(purchase_log(spark, data_dir))
@@ -123,13 +129,14 @@ def run_purchase_flow(spark: SparkSession, data_dir: str, out_dir: str | None =
     paths = {name: f"{out}/{name}" for name in [
         "checked", "purchase_rejects", "masked", "masked_log", "employee_audit",
         "department_branches", "correlated_purchases", "purchase_patterns",
-        "running_rewards"]}
+        "running_rewards", "transactions_log"]}
     staged = decode.for_staging(decode.check_purchases(src))
     staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
     rejects = decode.rejected(checked.where(F.col("valid") == 0), decode.REJECT_ROW)
     rejects.write.mode("overwrite").parquet(paths["purchase_rejects"])
     accepted = decode.accepted(checked.where(F.col("valid") == 1), decode.PURCHASE_ROW)
+    encode.encode_transactions(accepted).write.mode("overwrite").parquet(paths["transactions_log"])
     masked_feed = P.mask_purchases(accepted)
     masked_feed.write.mode("overwrite").parquet(paths["masked"])
     masked = spark.read.parquet(paths["masked"])

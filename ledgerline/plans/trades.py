@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import decode, encode, tables, trades as T
 from ledgerline.session import new_work_dir
-from ledgerline.sources.logs import read_log, table_path
+from ledgerline.sources.logs import read_log, table_path, write_log
 
 # Moment at which the volume snapshot is taken.
 SNAPSHOT_AT = "2024-03-18 00:00:00"
@@ -124,6 +124,20 @@ def encode_news_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.encode_news_changes(_news(spark, data_dir))
 
 
+def publish_trade_records(spark: SparkSession, data_dir: str, out_dir: str, partitions: int = 6) -> None:
+    """Append the decoded trades to a stock log, every trade of a symbol in
+    the same log partition."""
+    write_log(encode.encode_trade_records(_trades(spark, data_dir)).drop("partition"), out_dir,
+              cluster_by="key", partitions=partitions)
+
+
+def publish_news_changes(spark: SparkSession, data_dir: str, out_dir: str, partitions: int = 3) -> None:
+    """Append the news changes to a changelog, every change of an industry in
+    the same log partition; deletions stay null tombstones."""
+    write_log(encode.encode_news_changes(_news(spark, data_dir)).drop("partition"), out_dir,
+              cluster_by="key", partitions=partitions)
+
+
 # ------------------------------------------------------------------- flow
 
 def run_trade_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:

@@ -29,6 +29,12 @@ def test_purchase_flow_outputs(spark, sf001):
     assert rows(read(paths["department_branches"]), want.columns) == rows(want)
     want = purchases.encode_masked_purchases(spark, sf001)
     assert rows(read(paths["masked_log"]), want.columns) == rows(want)
+    transactions = read(paths["transactions_log"])
+    want = purchases.purchase_transactions(spark, sf001)
+    decoded = transactions.select("partition", "offset",
+                                  F.get_json_object("value", "$.item").alias("item"),
+                                  F.get_json_object("value", "$.price").cast("decimal(18,4)").alias("price"))
+    assert rows(decoded) == rows(want)
 
 
 def test_trade_flow_outputs(spark, sf001):
@@ -67,3 +73,17 @@ def test_order_event_log_round_trip(spark, sf001, tmp_path):
         orders.order_events(spark, sf001).select(F.lit("event").alias("key"), "id", "value"))
     rejects = orders.order_request_rejects(spark, sf001)
     assert rows(spark.read.parquet(paths["rejects"]), rejects.columns) == rows(rejects)
+
+
+def test_published_logs_keep_a_key_in_one_partition(spark, sf001, tmp_path):
+    for publish, name, query in [(trades.publish_trade_records, "stock", trades.encode_trade_records),
+                                 (trades.publish_news_changes, "news", trades.encode_news_changes)]:
+        path = str(tmp_path / name)
+        publish(spark, sf001, path)
+        log = spark.read.parquet(path)
+        assert log.count() == query(spark, sf001).count()
+        spread = log.groupBy("key").agg(F.countDistinct("partition").alias("n"))
+        assert spread.where(F.col("n") > 1).count() == 0
+    path = str(tmp_path / "by_customer")
+    purchases.write_purchases_by_customer(spark, sf001, path)
+    assert spark.read.parquet(path).count() == purchases.cluster_purchases_by_customer(spark, sf001).count()
