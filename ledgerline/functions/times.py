@@ -27,10 +27,6 @@ def cut_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def floor_div(value: Column, width: int) -> Column:
     """Exact floor of ``value / width`` for integral values.
 
@@ -49,10 +45,6 @@ def time_bucket(ts: Column, width_seconds: int) -> Column:
     return floor_div(F.unix_micros(ts), width_seconds * MICROS_PER_SECOND)
 
 
-def bucket_start(bucket: Column, width_seconds: int) -> Column:
-    return F.timestamp_micros(bucket * F.lit(width_seconds * MICROS_PER_SECOND))
-
-
 def parse_interval_seconds(text: str | int | float) -> float:
     """Seconds in a duration such as 25, '25 seconds', '6 hours' or '1 day'."""
     if isinstance(text, (int, float)):

@@ -20,6 +20,11 @@ INTERNATIONAL = "international"
 CONVERTED_TYPE = "decimal(31,10)"
 
 
+def currency_rate(name: str) -> F.Column:
+    """The conversion rate of a named currency, as the rate column holds it."""
+    return F.lit(CURRENCY_RATES[name]).cast("decimal(12,6)")
+
+
 def valid_record_time() -> F.Column:
     """Record times at or after 1970-01-01T00:00:00 UTC are valid."""
     return F.col("timestamp") >= F.timestamp_micros(F.lit(0))

@@ -61,3 +61,9 @@ def test_order_events_join_items_without_separator(spark):
                                 "received_at timestamp, customerId bigint, items array<bigint>")
     assert [r.value for r in orders.order_events(req).collect()] == ["123", "123", ""]
     assert {r.id for r in orders.order_events(req).collect()} == {"1"}
+
+
+def test_named_rates_make_euro_and_pound_one_currency(spark):
+    row = spark.range(1).select(sales.currency_rate("dollars").alias("d"), sales.currency_rate("euros").alias("e"),
+                                sales.currency_rate("pounds").alias("p")).collect()[0]
+    assert row.d == Decimal(1) and row.e == row.p == Decimal("1.9")
