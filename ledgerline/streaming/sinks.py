@@ -44,3 +44,19 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)
+
+
+def completed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the completed batches of a batch-addressed table (a listing of
+    its folder, not a scan of its rows)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    ids = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)

@@ -6,7 +6,9 @@ industry) in update mode. Each micro-batch hands its changed totals to
 ``batch_id`` and partitioned by industry, then recomputes the top five of
 exactly the industries that changed, from the latest totals of all their
 symbols, so a symbol that fell out can return and a new leader enters with
-its full total. Replayed batches are skipped, so each trade counts once.
+its full total. Replayed batches are skipped, so each trade counts once. Every
+``snapshot_every`` batches the current totals are also written as a
+snapshot, and readers start from the latest snapshot.
 
 Sessions: ``session_window`` with a 20 second gap on record time and a
 15 minute watermark, in append mode, so each session is emitted once it is
@@ -25,9 +27,12 @@ from ledgerline.sources.logs import read_log, read_log_stream
 from ledgerline.streaming import sinks
 
 
+SNAPSHOT_EVERY = 50
+
+
 def outputs(out_dir: str) -> dict[str, str]:
-    names = ["volume_updates", "top_symbols", "sessions", "customer_messages", "news_messages",
-             "rejects"]
+    names = ["volume_updates", "volume_snapshots", "top_symbols", "sessions", "customer_messages",
+             "news_messages", "rejects"]
     return {n: f"{out_dir.rstrip('/')}/{n}" for n in names}
 
 
@@ -48,23 +53,32 @@ def industry_bucket(industry) -> F.Column:
 
 
 def current_volumes(spark: SparkSession, updates_root: str, industries: list[str] | None = None,
-                    up_to_batch: int | None = None) -> DataFrame:
-    """Latest total per symbol from the volume change log: what a running
-    job shows now. Partition pruning limits the read to the buckets of
-    ``industries``."""
-    log = sinks.read_batches(spark, updates_root)
+                    up_to_batch: int | None = None, snapshots_root: str | None = None) -> DataFrame:
+    """Latest total per symbol: what a running job shows now.
+
+    Reads the latest snapshot at or before ``up_to_batch`` (when
+    ``snapshots_root`` has one) and only the change batches after it, so the
+    read does not grow with the number of batches. Partition pruning limits
+    both to the buckets of ``industries``."""
+    snapshots = [b for b in sinks.completed_batches(spark, snapshots_root) if up_to_batch is None
+                 or b <= up_to_batch] if snapshots_root else []
+    base = snapshots[-1] if snapshots else -1
+    log = sinks.read_batches(spark, updates_root).where(F.col("batch") > base)
+    if up_to_batch is not None:
+        log = log.where(F.col("batch") <= up_to_batch)
+    if snapshots:
+        snapshot = spark.read.parquet(sinks.batch_path(snapshots_root, base)).withColumn("batch", F.lit(base))
+        log = log.unionByName(snapshot)
     if industries is not None:
         buckets = [r.b for r in spark.createDataFrame([(i,) for i in industries], "i string")
                    .select(industry_bucket(F.col("i")).alias("b")).distinct().collect()]
         log = log.where(F.col("industry_bucket").isin(buckets) & F.col("industry").isin(industries))
-    if up_to_batch is not None:
-        log = log.where(F.col("batch") <= up_to_batch)
     latest = F.max_by(F.struct("shares"), F.col("batch"))
     return (log.groupBy("symbol", "industry").agg(latest.alias("_r"))
             .select("symbol", F.col("_r.shares").alias("shares"), "industry"))
 
 
-def _volume_batch(out: dict[str, str]):
+def _volume_batch(out: dict[str, str], snapshot_every: int):
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.persist()
@@ -74,8 +88,14 @@ def _volume_batch(out: dict[str, str]):
             industries = [r.industry for r in changed.select("industry").distinct().collect()]
             if not industries:
                 return
-            volumes = current_volumes(spark, out["volume_updates"], industries, up_to_batch=batch_id)
+            volumes = current_volumes(spark, out["volume_updates"], industries, up_to_batch=batch_id,
+                                      snapshots_root=out["volume_snapshots"])
             sinks.write_batch_once(T.top_symbols(volumes), out["top_symbols"], batch_id)
+            if batch_id > 0 and batch_id % snapshot_every == 0:
+                everything = current_volumes(spark, out["volume_updates"], up_to_batch=batch_id,
+                                             snapshots_root=out["volume_snapshots"])
+                sinks.write_batch_once(everything.withColumn("industry_bucket", industry_bucket(F.col("industry"))),
+                                       out["volume_snapshots"], batch_id, partition_by=["industry_bucket"])
         finally:
             changed.unpersist()
     return handle
@@ -88,12 +108,13 @@ def _reject_batch(out: dict[str, str]):
 
 
 def start_volume_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True):
+                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        snapshot_every: int = SNAPSHOT_EVERY):
     """Volumes and maintained top five of changed industries, exactly once."""
     out = outputs(out_dir)
     trades = decode.decode_trades(read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = (volume_stream(trades).writeStream.outputMode("update")
-              .foreachBatch(_volume_batch(out))
+              .foreachBatch(_volume_batch(out, snapshot_every))
               .option("checkpointLocation", f"{checkpoint_dir}/volumes"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
