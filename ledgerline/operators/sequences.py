@@ -31,7 +31,7 @@ _CHUNK = "_chunk"
 HOT_ROWS = 1 << 20
 
 
-def _skew_aware_chunk(df: DataFrame, by: list[str], chunk: Column, hot_rows: int | None) -> DataFrame:
+def skew_aware_chunk(df: DataFrame, by: list[str], chunk: Column, hot_rows: int | None) -> DataFrame:
     """Add ``_chunk`` and ``_hot``: keys with at least ``hot_rows`` rows (all
     keys when ``hot_rows`` is None) are hot and take ``chunk``; the others
     keep the single chunk 0 and need no seed."""
@@ -61,7 +61,7 @@ def running_total(df: DataFrame, by: list[str], order: list[str | Column],
     """Add ``out``: the sum of ``value`` over the key's rows up to and
     including this one in ``order``. ``chunk`` must not decrease along
     ``order`` within a key."""
-    staged = (_skew_aware_chunk(df, by, chunk, hot_rows)
+    staged = (skew_aware_chunk(df, by, chunk, hot_rows)
               .withColumn("_v", F.col(value) if isinstance(value, str) else value))
     sums = staged.where(F.col("_hot")).groupBy(*by, _CHUNK).agg(F.sum("_v").alias("_chunk_sum"))
     before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +78,7 @@ def fill_forward(df: DataFrame, by: list[str], order: list[str], value: str,
     """Add ``out``: the last non-null ``value`` of the key at or before this
     row in ``order`` (null when there is none). ``value`` may be a struct,
     which lets a carried "deleted" marker replace an earlier value."""
-    staged = _skew_aware_chunk(df, by, chunk, hot_rows)
+    staged = skew_aware_chunk(df, by, chunk, hot_rows)
     last_in_chunk = F.max(F.when(F.col(value).isNotNull(),
                                  F.struct(*[F.col(c) for c in order], F.col(value).alias("_val"))))
     summary = staged.where(F.col("_hot")).groupBy(*by, _CHUNK).agg(last_in_chunk.alias("_last"))

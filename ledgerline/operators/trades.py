@@ -100,31 +100,32 @@ def volume_snapshot(trades: DataFrame, at) -> DataFrame:
 
 
 def trade_sessions(trades: DataFrame, gap: str | int = SESSION_GAP,
-                   chunk_seconds: int = 3600) -> DataFrame:
+                   chunk_seconds: int = 3600, hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Trade counts per (customer, symbol, industry) session.
 
     A session ends where two consecutive event times of its group are more
-    than ``gap`` apart; exactly ``gap`` continues it. Sessions are found per
-    (group, hour of event time), so a hot group is split over many tasks.
-    Only the first and last session of each hour can touch a neighbouring
-    hour; those few rows per group are merged across hour borders in a
-    second, small pass. The result equals sessionizing each whole group.
+    than ``gap`` apart; exactly ``gap`` continues it. A group with at least
+    ``hot_rows`` trades is sessionized per hour of event time, so it is
+    spread over many tasks; only the first and last session of each hour can
+    touch a neighbouring hour, and those few rows per group are merged across
+    hour borders in a second, small pass. Other groups are sessionized whole.
+    The result equals sessionizing each whole group.
     """
     gap_us = int(round(times.parse_interval_seconds(gap) * 1_000_000))
     chunk_us = chunk_seconds * 1_000_000
     g = SESSION_GROUP
-    timed = (trades.select(*g, F.unix_micros("eventTime").alias("_us"))
-             .withColumn("_chunk", times.floor_div(F.col("_us"), chunk_us)))
+    with_us = trades.select(*g, F.unix_micros("eventTime").alias("_us"))
+    timed = sequences.skew_aware_chunk(with_us, g, times.floor_div(F.col("_us"), chunk_us), hot_rows)
     in_chunk = Window.partitionBy(*g, "_chunk").orderBy("_us")
     starts = F.when(F.lag("_us").over(in_chunk).isNull()
                     | (F.col("_us") - F.lag("_us").over(in_chunk) > F.lit(gap_us)), 1).otherwise(0)
     local = (timed.withColumn("_sid", F.sum(starts).over(
                 in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .groupBy(*g, "_chunk", "_sid")
+             .groupBy(*g, "_chunk", "_hot", "_sid")
              .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end"),
                   F.count(F.lit(1)).alias("count")))
     local = local.withColumn("_last_sid", F.max("_sid").over(Window.partitionBy(*g, "_chunk")))
-    edge = (F.col("_sid") == 1) | (F.col("_sid") == F.col("_last_sid"))
+    edge = F.col("_hot") & ((F.col("_sid") == 1) | (F.col("_sid") == F.col("_last_sid")))
     interior = local.where(~edge).select(*g, "_start", "_end", "count")
     by_start = Window.partitionBy(*g).orderBy("_start")
     merged = (local.where(edge)

@@ -41,7 +41,7 @@ def test_encode_then_decode_gives_the_masked_rows(spark, rows):
 def test_session_counts_add_up_to_the_trades(spark, events):
     rows = [trade_row(i, trade(sym, "ind", cust, 1), T + dt.timedelta(seconds=s))
             for i, (cust, sym, s) in enumerate(events)]
-    sessions = Tr.trade_sessions(decode.decode_trades(log_frame(spark, rows)), chunk_seconds=30).collect()
+    sessions = Tr.trade_sessions(decode.decode_trades(log_frame(spark, rows)), chunk_seconds=30, hot_rows=3).collect()
     assert sum(r["count"] for r in sessions) == len(events)
     by_group = {}
     for r in sessions:

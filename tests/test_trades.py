@@ -90,7 +90,9 @@ def test_sessions_split_by_hour_match_whole_group_sessions(spark):
     for _ in range(300):
         t += rnd.choice([0, 3, 9, 19, 20, 21, 31, 45])
         seconds.append(t)
-    got = _sessions(spark, seconds, chunk_seconds=60)
+    got = _sessions(spark, seconds, chunk_seconds=60, hot_rows=1)
+    assert _sessions(spark, seconds, chunk_seconds=60, hot_rows=None) == got
+    assert _sessions(spark, seconds, chunk_seconds=60) == got
     ordered, want, count = sorted(seconds), [], 1
     for a, b in zip(ordered, ordered[1:]):
         if b - a > 20:
