@@ -96,29 +96,33 @@ def purchase_event_millis(df: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WINDOW,
-                        zone: str = "UTC") -> DataFrame:
+                        zone: str = "UTC", hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Pairs (coffee c, electronics e) of one customer whose event times are at
     most ``within`` apart, both bounds inclusive.
 
     A band join on customer alone is quadratic in each customer's purchases,
-    and one customer can hold a large share of them. Both sides therefore
-    carry a time bucket as wide as the window; electronics rows are copied
-    into the three buckets around their own, so every matching pair shares
-    (customer, bucket) exactly once and each join group spans one window.
+    and one customer can hold a large share of them. Customers with at least
+    ``hot_rows`` routed purchases (a bounded, broadcast list) therefore join
+    on (customer, time bucket as wide as the window): electronics rows are
+    copied into the three buckets around their own, so every matching pair
+    shares one bucket exactly once and each join group spans one window.
+    Other customers join on the customer alone, without copies.
     """
     width = times.parse_interval_seconds(within)
     width_us = int(round(width * 1_000_000))
-    timed = purchase_event_millis(branches, zone).withColumn("_t", F.unix_micros("eventTime"))
-    bucket = times.floor_div(F.col("_t"), width_us)
-    coffee = (timed.where(F.col("branch") == "coffee").where(F.col("branchKey").isNotNull())
+    timed = (purchase_event_millis(branches, zone).where(F.col("branchKey").isNotNull())
+             .withColumn("_t", F.unix_micros("eventTime")))
+    marked = sequences.skew_aware_chunk(timed, ["branchKey"], times.floor_div(F.col("_t"), width_us), hot_rows)
+    bucket = F.col("_chunk")
+    coffee = (marked.where(F.col("branch") == "coffee")
               .select(F.col("branchKey").alias("c_key"), bucket.alias("c_bucket"),
                       F.col("_t").alias("c_t"), F.col("partition").alias("coffeePartition"),
                       F.col("offset").alias("coffeeOffset"), F.col("customerId").alias("c_customer"),
                       (F.col("price") * F.col("quantity")).alias("c_amount"),
                       F.col("date").alias("firstPurchaseTime")))
-    electronics = (timed.where(F.col("branch") == "electronics").where(F.col("branchKey").isNotNull())
-                   .select(F.col("branchKey").alias("e_key"),
-                           F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("e_bucket"),
+    neighbours = F.when(F.col("_hot"), F.array(bucket - 1, bucket, bucket + 1)).otherwise(F.array(bucket))
+    electronics = (marked.where(F.col("branch") == "electronics")
+                   .select(F.col("branchKey").alias("e_key"), F.explode(neighbours).alias("e_bucket"),
                            F.col("_t").alias("e_t"), F.col("partition").alias("electronicsPartition"),
                            F.col("offset").alias("electronicsOffset"),
                            (F.col("price") * F.col("quantity")).alias("e_amount"),

@@ -103,8 +103,9 @@ def test_correlation_window_is_inclusive_to_the_millisecond(spark):
             purchase_row(2, purchase("c", "Electronics", date=at(25))),
             purchase_row(3, purchase("c", "Electronics", date=at(25.001)))]
     masked = P.mask_purchases(decode.decode_purchases(log_frame(spark, rows)))
-    pairs = P.correlate_purchases(P.department_branches(masked)).collect()
-    assert sorted(r.electronicsOffset for r in pairs) == [1, 2]
+    for hot_rows in (1, None, 10 ** 6):
+        pairs = P.correlate_purchases(P.department_branches(masked), hot_rows=hot_rows).collect()
+        assert sorted(r.electronicsOffset for r in pairs) == [1, 2]
 
 
 def test_correlation_emits_every_pair(spark):
@@ -123,8 +124,11 @@ def test_correlation_matches_brute_force_on_a_hot_customer(spark):
         dept = "Coffee" if i % 3 else "Electronics"
         rows.append(purchase_row(i, purchase("hot", dept, date=at(i * 7.3))))
     masked = P.mask_purchases(decode.decode_purchases(log_frame(spark, rows)))
+    branches = P.department_branches(masked)
     got = sorted((r.coffeeOffset, r.electronicsOffset)
-                 for r in P.correlate_purchases(P.department_branches(masked)).collect())
+                 for r in P.correlate_purchases(branches, hot_rows=1).collect())
+    assert got == sorted((r.coffeeOffset, r.electronicsOffset)
+                         for r in P.correlate_purchases(branches).collect())
     times = {i: round(i * 7.3 * 1000) for i in range(60)}
     want = sorted((c, e) for c in range(60) if c % 3 for e in range(60) if not e % 3
                   if abs(times[e] - times[c]) <= 25000)
