@@ -29,3 +29,11 @@ def test_audit_upsert_is_idempotent_and_order_free(spark, tmp_path):
     SP.upsert_audit(late, root)
     got = sorted((r.date, r.item) for r in SP.read_audit(spark, root).collect())
     assert got == [(day, "second"), (day + dt.timedelta(days=1), "other")]
+
+
+def test_empty_batches_read_back_as_an_empty_table(spark, tmp_path):
+    root = str(tmp_path / "empty")
+    empty = spark.createDataFrame([], "id int, v string")
+    assert sinks.write_batch_once(empty, root, 0)
+    assert sinks.completed_batches(spark, root) == [0]
+    assert sinks.read_batches(spark, root).count() == 0
