@@ -95,6 +95,24 @@ def purchase_event_millis(df: DataFrame, zone: str = "UTC") -> DataFrame:
     return df.withColumn("eventTime", times.cut_to_millis(times.local_to_instant(F.col("date"), zone)))
 
 
+BAND_BUCKET_WINDOWS = 4
+
+
+def band_buckets(t_us: F.Column, width_us: int) -> tuple[F.Column, F.Column]:
+    """Time buckets for a band join of half-width ``width_us``.
+
+    Buckets are ``BAND_BUCKET_WINDOWS`` windows wide. One side takes its own
+    bucket; the other is copied into the distinct buckets that its interval
+    [t - width, t + width] touches. That interval is narrower than a bucket,
+    so it touches at most two (1.5 on average), and every pair within the
+    band shares exactly one bucket."""
+    size = BAND_BUCKET_WINDOWS * width_us
+    own = times.floor_div(t_us, size)
+    covering = F.array_distinct(F.array(times.floor_div(t_us - F.lit(width_us), size),
+                                        times.floor_div(t_us + F.lit(width_us), size)))
+    return own, covering
+
+
 def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WINDOW,
                         zone: str = "UTC", hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
     """Pairs (coffee c, electronics e) of one customer whose event times are at
@@ -103,16 +121,16 @@ def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WIN
     A band join on customer alone is quadratic in each customer's purchases,
     and one customer can hold a large share of them. Customers with at least
     ``hot_rows`` routed purchases (a bounded, broadcast list) therefore join
-    on (customer, time bucket as wide as the window): electronics rows are
-    copied into the three buckets around their own, so every matching pair
-    shares one bucket exactly once and each join group spans one window.
-    Other customers join on the customer alone, without copies.
+    on (customer, time bucket): see :func:`band_buckets`. Each join group then
+    spans four windows, not a customer's whole history. Other customers join
+    on the customer alone, without copies.
     """
     width = times.parse_interval_seconds(within)
     width_us = int(round(width * 1_000_000))
     timed = (purchase_event_millis(branches, zone).where(F.col("branchKey").isNotNull())
              .withColumn("_t", F.unix_micros("eventTime")))
-    marked = sequences.skew_aware_chunk(timed, ["branchKey"], times.floor_div(F.col("_t"), width_us), hot_rows)
+    own, covering = band_buckets(F.col("_t"), width_us)
+    marked = sequences.skew_aware_chunk(timed, ["branchKey"], own, hot_rows)
     bucket = F.col("_chunk")
     coffee = (marked.where(F.col("branch") == "coffee")
               .select(F.col("branchKey").alias("c_key"), bucket.alias("c_bucket"),
@@ -120,7 +138,7 @@ def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WIN
                       F.col("offset").alias("coffeeOffset"), F.col("customerId").alias("c_customer"),
                       (F.col("price") * F.col("quantity")).alias("c_amount"),
                       F.col("date").alias("firstPurchaseTime")))
-    neighbours = F.when(F.col("_hot"), F.array(bucket - 1, bucket, bucket + 1)).otherwise(F.array(bucket))
+    neighbours = F.when(F.col("_hot"), covering).otherwise(F.array(bucket))
     electronics = (marked.where(F.col("branch") == "electronics")
                    .select(F.col("branchKey").alias("e_key"), F.explode(neighbours).alias("e_bucket"),
                            F.col("_t").alias("e_t"), F.col("partition").alias("electronicsPartition"),

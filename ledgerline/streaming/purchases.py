@@ -151,23 +151,30 @@ def correlated_purchases_stream(masked: DataFrame, within: str = P.CORRELATION_W
     """Stream-stream interval join of coffee and electronics purchases.
 
     Both sides carry a watermark of ``lateness`` on the payload event time,
-    which lets Spark drop join state older than the bound.
+    which lets Spark drop join state older than the bound. The join key is
+    (customer, time bucket), as in the batch join, so a customer with many
+    purchases has its join state spread over many buckets and tasks.
     """
-    branches = P.purchase_event_millis(P.department_branches(masked))
+    width_us = int(round(times.parse_interval_seconds(within) * 1_000_000))
+    branches = (P.purchase_event_millis(P.department_branches(masked))
+                .withColumn("_t", F.unix_micros("eventTime")))
+    own, covering = P.band_buckets(F.col("_t"), width_us)
     coffee = (branches.where((F.col("branch") == "coffee") & F.col("branchKey").isNotNull())
-              .select(F.col("branchKey").alias("c_key"), F.col("eventTime").alias("c_time"),
+              .select(F.col("branchKey").alias("c_key"), own.alias("c_bucket"),
+                      F.col("eventTime").alias("c_time"),
                       F.col("partition").alias("coffeePartition"), F.col("offset").alias("coffeeOffset"),
                       F.col("customerId").alias("c_customer"), P.spend().alias("c_amount"),
                       F.col("date").alias("firstPurchaseTime"))
               .withWatermark("c_time", lateness))
     electronics = (branches.where((F.col("branch") == "electronics") & F.col("branchKey").isNotNull())
-                   .select(F.col("branchKey").alias("e_key"), F.col("eventTime").alias("e_time"),
+                   .select(F.col("branchKey").alias("e_key"), F.explode(covering).alias("e_bucket"),
+                           F.col("eventTime").alias("e_time"),
                            F.col("partition").alias("electronicsPartition"),
                            F.col("offset").alias("electronicsOffset"), P.spend().alias("e_amount"),
                            F.col("date").alias("secondPurchaseTime"))
                    .withWatermark("e_time", lateness))
     window = F.expr(f"INTERVAL {int(round(times.parse_interval_seconds(within) * 1000))} MILLISECONDS")
-    cond = ((F.col("c_key") == F.col("e_key"))
+    cond = ((F.col("c_key") == F.col("e_key")) & (F.col("c_bucket") == F.col("e_bucket"))
             & (F.col("e_time") >= F.col("c_time") - window)
             & (F.col("e_time") <= F.col("c_time") + window))
     return coffee.join(electronics, cond, "inner").select(
