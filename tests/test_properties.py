@@ -68,3 +68,19 @@ def test_routes_are_disjoint_and_cover_the_sales(spark, items):
         else:
             assert r.route == "international" and r.totalSale == Decimal(total) * Decimal(rate)
             assert r.currency == 1
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["steel", "banks", "Steel"]), st.one_of(st.none(), texts),
+                          texts), min_size=1, max_size=15))
+def test_news_changes_round_trip_with_tombstones(spark, changes):
+    # Invented news changes; None stands for a deletion.
+    rows = [(0, i, T, key, None if body is None else json.dumps({"industry": industry, "news": body},
+                                                                 ensure_ascii=False))
+            for i, (key, body, industry) in enumerate(changes)]
+    news = decode.decode_news(log_frame(spark, rows))
+    encoded = encode.encode_news_changes(news).selectExpr(
+        "partition", "offset", "timestamp'2024-01-01 00:00:00' AS timestamp", "key", "value")
+    back = decode.decode_news(encoded).drop("timestamp")
+    assert sorted(back.collect()) == sorted(news.drop("timestamp").collect())
+    assert news.count() == len(changes)
