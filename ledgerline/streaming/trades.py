@@ -3,7 +3,7 @@
 Volumes: a streaming aggregation per symbol (sum of shares and first-seen
 industry) in update mode. Each micro-batch hands its changed totals to
 ``foreachBatch``, which appends them to a volume change log addressed by
-``batch_id`` and partitioned by industry, then recomputes the top five of
+``batch_id`` and partitioned by a hash bucket of the industry, then recomputes the top five of
 exactly the industries that changed, from the latest totals of all their
 symbols, so a symbol that fell out can return and a new leader enters with
 its full total. Replayed batches are skipped, so each trade counts once. Every
