@@ -32,6 +32,7 @@ SEED = 16
 SPAN = LENGTH - SEED + 1  # seeds in a window
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = 1 << 16
+SHORT_SEED = 16  # bits left out where a false match only costs a closer look
 ROWS_AT_ONCE = 50_000
 DOCUMENTS_AT_ONCE = 1000
 
@@ -120,13 +121,13 @@ def _shared_seeds(docs: DataFrame) -> DataFrame:
             for at in range(0, len(frame), DOCUMENTS_AT_ONCE):
                 part = frame.iloc[at:at + DOCUMENTS_AT_ONCE]
                 found = [minimizers(np.frombuffer(text, np.uint8)) for text in part["text"]]
-                seed = np.concatenate([f[0] for f in found]).view(np.int64)
+                seed = (np.concatenate([f[0] for f in found]) >> np.uint64(SHORT_SEED)).view(np.int64)
                 doc = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
                 first = np.concatenate([f[1] for f in found]).astype(np.int32)
                 order = np.argsort(seed, kind="stable")
-                seed, doc, first = seed[order], doc[order], first[order]
-                new, settled = _in_several(seed, doc)
-                yield pd.DataFrame({"seed": np.where(settled & ~new, spread_keys(doc, first), seed),
+                new, settled = np.zeros((2, len(seed)), bool)
+                new[order], settled[order] = _in_several(seed[order], doc[order])
+                yield pd.DataFrame({"seed": np.where(settled & ~new, spread_keys(doc, first) >> SHORT_SEED, seed),
                                     "doc_id": doc, "first": first, "settled": settled})
 
     def shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,6 +151,20 @@ def _in_several(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return new, np.repeat(several, np.diff(starts, append=len(keys)))
 
 
+def _numbered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each distinct snippet, and the document of each row."""
+    return pd.factorize(rows["bytes"])[0], rows["doc_id"].to_numpy()
+
+
+def _held_before(snippet: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same snippet."""
+    if not len(doc):
+        return np.zeros(0, bool)
+    smallest = np.full(snippet.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, snippet, doc)
+    return doc > smallest[snippet]
+
+
 def _repeats(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """(doc_id, cuts): the spans of bytes that strings of smaller documents cover.
 
@@ -167,9 +182,8 @@ def _repeats(docs: DataFrame, shared: DataFrame) -> DataFrame:
                     parts.append(pd.DataFrame({"seed": seed[keep].view(np.int64), "doc_id": doc_id,
                                                "first": first.astype(np.int32), "stop": stop.astype(np.int32),
                                                "bytes": [text[a:b] for a, b in zip(first, stop)]}))
-                rows = pd.concat(parts).sort_values("doc_id", kind="stable")
-                smallest = rows.groupby("bytes")["doc_id"].transform("min")
-                settled = (rows["doc_id"] > smallest).to_numpy()
+                rows = pd.concat(parts)
+                settled = _held_before(*_numbered(rows))
                 rows["seed"] = np.where(settled, spread_keys(rows["doc_id"].to_numpy(), rows["first"].to_numpy()),
                                         rows["seed"])
                 rows["bytes"] = rows["bytes"].mask(settled, None)
@@ -180,6 +194,12 @@ def _repeats(docs: DataFrame, shared: DataFrame) -> DataFrame:
             settled = group["bytes"].isna()
             yield group.loc[settled, ["doc_id", "first", "stop"]]
             group = group[~settled]
+            snippet, doc = _numbered(group)
+            before = _held_before(snippet, doc)
+            yield group.loc[before, ["doc_id", "first", "stop"]]
+            # Only seeds with different snippets left need a look at single strings.
+            group, snippet = group[~before], snippet[~before]
+            group = group[_in_several(group["seed"].to_numpy(), snippet)[1]]
             if not len(group):
                 continue
             sizes = group["bytes"].str.len().to_numpy()
