@@ -36,6 +36,7 @@ from ledgerline.session import new_work_dir
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 WORDS_KEPT = 800_000
+WORDS_AT_ONCE = 5000
 END_ID = 1
 
 
@@ -124,28 +125,68 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {b"": b""}
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
     def _learn(self, words: list[bytes]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch(
-                [w.decode() for w in words], add_special_tokens=False)):
+        """Remember the ids of new words.
+
+        A word of letters has one token that ends a word, so many of them are
+        encoded in one text and told apart by those tokens.
+        """
+        plain, others = [], []
+        for word in words:
+            (plain if word.decode().lower().isalpha() else others).append(word)
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at:at + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
+            stops = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(stops) != len(part):
+                others += part
+                continue
+            start = 0
+            for word, stop in zip(part, stops.tolist()):
+                self.known[word] = ids[start:stop].tobytes()
+                start = stop
+        for word, found in zip(others, self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
+    def prepare(self, texts: list[str]) -> None:
+        """Learn the new words of many texts at once."""
+        self._know(set().union(*map(self._words, texts)))
+
+    def _words(self, text: str) -> list[bytes]:
         data = text.encode()
-        words = (data if b"<|" in data else data.lower()).split()
+        return (data if b"<|" in data else data.lower()).split()
+
+    def _know(self, words: set[bytes]) -> None:
         known = self.known
         if len(known) > WORDS_KEPT:
             known.clear()
             known[b""] = b""
         new = {w for w in words if w not in known}
-        if new:
-            split = {w: len(stem) for w in new
-                     if (stem := w.rstrip(self.MARKS)) and len(stem) < len(w) and stem[-1] in self.LETTERS}
-            parts = (new - split.keys()).union(*((w[:n], w[n:]) for w, n in split.items()))
-            self._learn([w for w in parts if w not in known])
-            for word, n in split.items():
-                known[word] = known[word[:n]] + known[word[n:]]
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        split = {w: len(stem) for w in new
+                 if (stem := w.rstrip(self.MARKS)) and len(stem) < len(w) and stem[-1] in self.LETTERS}
+        parts = (new - split.keys()).union(*((w[:n], w[n:]) for w, n in split.items()))
+        self._learn([w for w in parts if w not in known])
+        for word, n in split.items():
+            known[word] = known[word[:n]] + known[word[n:]]
+
+    def encode(self, text: str) -> np.ndarray:
+        words = self._words(text)
+        try:
+            found = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self._know(set(words))
+            found = b"".join(map(self.known.__getitem__, words))
+        return np.frombuffer(found, "<u4")
+
+
+def _encoder(path: str, made: dict = {}) -> WordEncoder:
+    """One encoder per Python worker and path."""
+    if path not in made:
+        made[path] = WordEncoder(path)
+    return made[path]
 
 
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
@@ -164,11 +205,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
     path, so readers never see a half-written one.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         bits = max(1, (encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         doc_ids, ends, blocks, total = [], [], [], 0
         held, held_ids = [], 0
         for frame in frames:
+            encoder.prepare([text or "" for text in frame["text"]])
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 ids = np.append(encoder.encode(text or ""), np.uint32(END_ID))
                 total += len(ids)
