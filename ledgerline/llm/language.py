@@ -15,6 +15,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -52,12 +53,26 @@ def script_of(word: str) -> int | None:
     return None
 
 
+class Grams(dict):
+    """Feature numbers of n-grams, each hashed once."""
+
+    def __missing__(self, gram: str) -> int:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[gram] = number = zlib.crc32(gram.encode()) % FEATURES
+        return number
+
+
+_GRAMS = Grams()
+
+
 def features(word: str) -> list[int]:
-    """Hashed n-grams of one to three letters, and the word as a whole."""
-    letters = "".join(filter(str.isalpha, word))
+    """Hashed runs of three letters, with the word's ends, and the word as a whole."""
+    letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
     framed = f" {letters} "
-    grams = [framed[i:i + n] for n in (1, 2, 3) for i in range(len(framed) - n + 1)]
-    return [zlib.crc32(g.encode()) % FEATURES for g in [*grams, f"={letters}"]]
+    found = [_GRAMS[framed[i:i + 3]] for i in range(len(framed) - 2)]
+    found.append(zlib.crc32(letters.encode()) % FEATURES)
+    return found
 
 
 def feature_counts(labelled: DataFrame) -> DataFrame:
@@ -70,12 +85,12 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
         counts: dict[str, np.ndarray] = {}
 
         def settle(lang: str) -> None:
-            total = counts.setdefault(lang, np.zeros(FEATURES + len(SCRIPT_NAMES), np.int64))
-            for word, n in words[lang].items():
-                if (script := script_of(word)) is not None:
-                    total[FEATURES + script] += n
-                    for feature in features(word):
-                        total[feature] += n
+            total = counts.setdefault(lang, np.zeros(FEATURES + len(SCRIPT_NAMES)))
+            found = [([FEATURES + script, *features(word)], n) for word, n in words[lang].items()
+                     if (script := script_of(word)) is not None]
+            sizes = [len(numbers) for numbers, _ in found]
+            numbers = np.fromiter(chain.from_iterable(numbers for numbers, _ in found), np.int64, sum(sizes))
+            total += np.bincount(numbers, np.repeat([n for _, n in found], sizes), len(total))
             words[lang].clear()
 
         for frame in frames:
@@ -87,7 +102,7 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
             settle(lang)
             seen = np.flatnonzero(counts[lang])
             yield pd.DataFrame({"lang": lang, "feature": np.where(seen < FEATURES, seen, FEATURES - 1 - seen),
-                                "n": counts[lang][seen]})
+                                "n": counts[lang][seen].astype(np.int64)})
 
     return (labelled.where("text is not null and lang is not null").select("text", "lang")
             .mapInPandas(run, "lang string, feature int, n long")
@@ -107,28 +122,29 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "known": {}, "scores": None}
 
-    def word_scores(self, word: str) -> np.ndarray | None:
-        """Score per language, zero for the best; None for a word without letters."""
-        script = script_of(word)
-        if script is None:
-            return None
-        score = self.weights[features(word)].sum(0)
-        fits = self.scripts[script]
-        if fits.any():
-            score = np.where(fits, score, score[fits].min() - OTHER_SCRIPT)
-        return score - score.max()
+    def word_scores(self, words: list[str], scripts: list[int]) -> np.ndarray:
+        """Score of each word with letters per language, zero for the best."""
+        if not words:
+            return np.zeros((0, len(self.languages)), np.float32)
+        found = [features(word) for word in words]
+        starts = np.cumsum([0, *map(len, found)])
+        numbers = np.fromiter(chain.from_iterable(found), np.int64, starts[-1])
+        scores = np.add.reduceat(self.weights[numbers], starts[:-1], axis=0)
+        fits = self.scripts[scripts]
+        fits |= ~fits.any(1, keepdims=True)
+        scores = np.where(fits, scores, scores.min(1, keepdims=True) - np.float32(OTHER_SCRIPT))
+        return scores - scores.max(1, keepdims=True)
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
         """Row of each word in ``scores``; row zero is for words without letters."""
         split = [text.lower().split() for text in texts]
         if self.scores is None or len(self.known) > WORDS_KEPT:
             self.known, self.scores = {}, np.zeros((1, len(self.languages)), np.float32)
-        new = {word: self.word_scores(word) for word in set().union(*split) - self.known.keys()}
-        rows = [score for score in new.values() if score is not None]
-        numbers = iter(range(len(self.scores), len(self.scores) + len(rows)))
-        self.known.update((word, 0 if score is None else next(numbers)) for word, score in new.items())
-        if rows:
-            self.scores = np.concatenate([self.scores, np.array(rows, np.float32)])
+        new = {word: script_of(word) for word in set().union(*split) - self.known.keys()}
+        self.known.update((word, 0) for word, script in new.items() if script is None)
+        lettered = [word for word, script in new.items() if script is not None]
+        self.known.update(zip(lettered, range(len(self.scores), len(self.scores) + len(lettered))))
+        self.scores = np.concatenate([self.scores, self.word_scores(lettered, [new[word] for word in lettered])])
         return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
 
 
