@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Local date-time text accepted in payloads: date, 'T', hours and minutes,
 # optional seconds and an optional fraction of 1 to 9 digits.
-LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 TEXT = "text"      # JSON string
 INT = "int"        # JSON integer within 32 bits
@@ -65,9 +65,29 @@ def local_datetime(name: str) -> Field:
     return Field(name, TIME, "timestamp_ntz")
 
 
-def parse_json(col: Column) -> Column:
-    """Parse text into a VARIANT; null for null or malformed text."""
-    return F.try_parse_json(col)
+def _tag(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def tagged_json(text: Column) -> Column:
+    """VARIANT of an array: the text's value, then a tag made from the text.
+
+    The parser ignores whatever follows a complete value. The text therefore
+    holds exactly one value only if the tag comes second.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _tag(text), F.lit('"]')))
+
+
+def untagged(tagged: Column, text: Column) -> Column:
+    """The value in a :func:`tagged_json` array; null unless it is the whole text."""
+    return F.when(F.try_variant_get(tagged, "$[1]", "string") == _tag(text),
+                  F.try_variant_get(tagged, "$[0]", "variant"))
+
+
+def parse_json(text: Column) -> Column:
+    """Parse text into a VARIANT; null for null or malformed text, and for
+    text that goes on after its first value."""
+    return untagged(tagged_json(text), text)
 
 
 def object_fields(variant: Column, names: list[str]) -> Column:

@@ -11,10 +11,14 @@ MICROS_PER_SECOND = 1_000_000
 def local_to_instant(local: Column, zone: str = "UTC") -> Column:
     """TIMESTAMP for a TIMESTAMP_NTZ wall-clock time read in ``zone``.
 
-    The wall-clock time is first moved into the session zone and then cast,
-    so the instant is the same whatever ``spark.sql.session.timeZone`` is.
+    The UTC wall-clock time is counted in microseconds field by field, so the
+    instant is the same whatever ``spark.sql.session.timeZone`` is, also in the
+    hour that a zone repeats in autumn.
     """
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), local).cast("timestamp")
+    utc = local if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    seconds = F.unix_date(F.to_date(utc)).cast("bigint") * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60
+    return F.timestamp_micros(seconds * MICROS_PER_SECOND
+                              + (F.extract(F.lit("SECOND"), utc) * MICROS_PER_SECOND).cast("bigint"))
 
 
 def utc_instant(text: str) -> Column:

@@ -29,7 +29,8 @@ _FIELDS = "_fields"
 def _with_fields(df: DataFrame, raw: str, fields: list[J.Field]) -> DataFrame:
     """Parse ``raw`` once, split the object into per-field variants and
     project each field's kind and typed value."""
-    parsed = (df.withColumn(_VARIANT, J.parse_json(F.col(raw)))
+    parsed = (df.withColumn("_tagged", J.tagged_json(F.col(raw)))
+              .withColumn(_VARIANT, J.untagged(F.col("_tagged"), F.col(raw))).drop("_tagged")
               .withColumn(_FIELDS, J.object_fields(F.col(_VARIANT), [f.name for f in fields])))
     return _with_kinds(parsed, fields)
 

@@ -114,33 +114,28 @@ def band_buckets(t_us: F.Column, width_us: int) -> tuple[F.Column, F.Column]:
 
 
 def correlate_purchases(branches: DataFrame, within: str | int = CORRELATION_WINDOW,
-                        zone: str = "UTC", hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+                        zone: str = "UTC") -> DataFrame:
     """Pairs (coffee c, electronics e) of one customer whose event times are at
     most ``within`` apart, both bounds inclusive.
 
     A band join on customer alone is quadratic in each customer's purchases,
-    and one customer can hold a large share of them. Customers with at least
-    ``hot_rows`` routed purchases (a bounded, broadcast list) therefore join
+    and one customer can hold a large share of them. Purchases therefore join
     on (customer, time bucket): see :func:`band_buckets`. Each join group then
-    spans four windows, not a customer's whole history. Other customers join
-    on the customer alone, without copies.
+    spans four windows, not a customer's whole history.
     """
     width = times.parse_interval_seconds(within)
     width_us = int(round(width * 1_000_000))
     timed = (purchase_event_millis(branches, zone).where(F.col("branchKey").isNotNull())
              .withColumn("_t", F.unix_micros("eventTime")))
     own, covering = band_buckets(F.col("_t"), width_us)
-    marked = sequences.skew_aware_chunk(timed, ["branchKey"], own, hot_rows)
-    bucket = F.col("_chunk")
-    coffee = (marked.where(F.col("branch") == "coffee")
-              .select(F.col("branchKey").alias("c_key"), bucket.alias("c_bucket"),
+    coffee = (timed.where(F.col("branch") == "coffee")
+              .select(F.col("branchKey").alias("c_key"), own.alias("c_bucket"),
                       F.col("_t").alias("c_t"), F.col("partition").alias("coffeePartition"),
                       F.col("offset").alias("coffeeOffset"), F.col("customerId").alias("c_customer"),
                       (F.col("price") * F.col("quantity")).alias("c_amount"),
                       F.col("date").alias("firstPurchaseTime")))
-    neighbours = F.when(F.col("_hot"), covering).otherwise(F.array(bucket))
-    electronics = (marked.where(F.col("branch") == "electronics")
-                   .select(F.col("branchKey").alias("e_key"), F.explode(neighbours).alias("e_bucket"),
+    electronics = (timed.where(F.col("branch") == "electronics")
+                   .select(F.col("branchKey").alias("e_key"), F.explode(covering).alias("e_bucket"),
                            F.col("_t").alias("e_t"), F.col("partition").alias("electronicsPartition"),
                            F.col("offset").alias("electronicsOffset"),
                            (F.col("price") * F.col("quantity")).alias("e_amount"),
@@ -167,19 +162,17 @@ def reward_points(masked: DataFrame) -> DataFrame:
             .withColumn("currentRewardPoints", F.col("purchaseTotal").cast("bigint")))
 
 
-def running_rewards(masked: DataFrame, chunk_seconds: int = 3600,
-                    hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+def running_rewards(masked: DataFrame, chunk_seconds: int = 6 * 3600) -> DataFrame:
     """Reward rows with each customer's running point total in arrival order.
 
-    The running sum is split by hour of arrival (see
+    The running sum is split by time of arrival (see
     :mod:`ledgerline.operators.sequences`), so a customer with a large share
     of all purchases is summed by many tasks.
     """
     points = reward_points(masked)
     totals = sequences.running_total(
         points, by=["customerId"], order=ARRIVAL_ORDER, value="currentRewardPoints",
-        chunk=times.time_bucket(F.col("timestamp"), chunk_seconds), out="totalRewardPoints",
-        hot_rows=hot_rows)
+        chunk=times.time_bucket(F.col("timestamp"), chunk_seconds), out="totalRewardPoints")
     return totals.select("partition", "offset", "customerId", "purchaseTotal",
                          F.col("totalRewardPoints").cast("bigint").alias("totalRewardPoints"),
                          "currentRewardPoints",

@@ -30,8 +30,7 @@ def valid_record_time() -> F.Column:
     return F.col("timestamp") >= F.timestamp_micros(F.lit(0))
 
 
-def with_repaired_time(log: DataFrame, chunk_offsets: int = 1 << 20,
-                       hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+def with_repaired_time(log: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Add ``eventTime``: the record time when it is at or after the epoch,
     else that of the nearest earlier record (lower offset) of the same log
     partition with a valid time; null when there is none.
@@ -43,7 +42,7 @@ def with_repaired_time(log: DataFrame, chunk_offsets: int = 1 << 20,
     staged = log.withColumn("_valid_time", F.when(valid_record_time(), F.col("timestamp")))
     return (sequences.fill_forward(staged, by=["partition"], order=["offset"], value="_valid_time",
                                    chunk=sequences.offset_chunk(F.col("offset"), chunk_offsets),
-                                   out="eventTime", hot_rows=hot_rows)
+                                   out="eventTime")
             .drop("_valid_time"))
 
 

@@ -11,13 +11,9 @@ range):
 3. a window over the summary, one row per chunk, carries the state from
    chunk to chunk, and the result is joined back as each chunk's seed.
 
-Only hot keys are chunked. A partially aggregated count finds the keys with
-at least ``hot_rows`` rows; there can be at most rows / ``hot_rows`` of them,
-so that list has a proven size bound and is broadcast. Every other key keeps
-a single chunk and needs no seed, so the summary holds only the chunks of
-hot keys. Joins with the summary are left to adaptive execution,
-which broadcasts it only when its measured size is below the threshold and
-otherwise shuffles.
+Every key is chunked in the same way, whatever the size of the data. Joins
+with the summary are left to adaptive execution, which broadcasts it only when
+its measured size is below the threshold and otherwise shuffles.
 """
 
 from __future__ import annotations
@@ -28,23 +24,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import times
 
 _CHUNK = "_chunk"
-HOT_ROWS = 1 << 20
-
-
-def skew_aware_chunk(df: DataFrame, by: list[str], chunk: Column, hot_rows: int | None) -> DataFrame:
-    """Add ``_chunk`` and ``_hot``: keys with at least ``hot_rows`` rows (all
-    keys when ``hot_rows`` is None) are hot and take ``chunk``; the others
-    keep the single chunk 0 and need no seed."""
-    if hot_rows is None:
-        return df.withColumn(_CHUNK, chunk).withColumn("_hot", F.lit(True))
-    hot = (df.groupBy(*by).count().where(F.col("count") >= hot_rows)
-           .select(*[F.col(k).alias(f"_hot_{k}") for k in by], F.lit(True).alias("_hot")))
-    # At most (rows / hot_rows) keys: a proven bound, so the list is broadcast.
-    cond = [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in by]
-    return (df.join(F.broadcast(hot), cond, "left")
-            .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-            .withColumn(_CHUNK, F.when(F.col("_hot"), chunk).otherwise(F.lit(0).cast("bigint")))
-            .drop(*[f"_hot_{k}" for k in by]))
 
 
 def _join_seed(df: DataFrame, seed: DataFrame, by: list[str]) -> DataFrame:
@@ -56,32 +35,30 @@ def _join_seed(df: DataFrame, seed: DataFrame, by: list[str]) -> DataFrame:
 
 
 def running_total(df: DataFrame, by: list[str], order: list[str | Column],
-                  value: str | Column, chunk: Column, out: str,
-                  hot_rows: int | None = HOT_ROWS) -> DataFrame:
+                  value: str | Column, chunk: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and
     including this one in ``order``. ``chunk`` must not decrease along
     ``order`` within a key."""
-    staged = (skew_aware_chunk(df, by, chunk, hot_rows)
-              .withColumn("_v", F.col(value) if isinstance(value, str) else value))
-    sums = staged.where(F.col("_hot")).groupBy(*by, _CHUNK).agg(F.sum("_v").alias("_chunk_sum"))
+    staged = df.withColumns({_CHUNK: chunk, "_v": F.col(value) if isinstance(value, str) else value})
+    sums = staged.groupBy(*by, _CHUNK).agg(F.sum("_v").alias("_chunk_sum"))
     before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     seed = sums.select(*by, _CHUNK, F.sum("_chunk_sum").over(before).alias("_seed"))
     within = (Window.partitionBy(*by, _CHUNK).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (_join_seed(staged, seed, by)
             .withColumn(out, F.coalesce(F.col("_seed"), F.lit(0)) + F.sum("_v").over(within))
-            .drop(_CHUNK, "_hot", "_v", "_seed"))
+            .drop(_CHUNK, "_v", "_seed"))
 
 
 def fill_forward(df: DataFrame, by: list[str], order: list[str], value: str,
-                 chunk: Column, out: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+                 chunk: Column, out: str) -> DataFrame:
     """Add ``out``: the last non-null ``value`` of the key at or before this
     row in ``order`` (null when there is none). ``value`` may be a struct,
     which lets a carried "deleted" marker replace an earlier value."""
-    staged = skew_aware_chunk(df, by, chunk, hot_rows)
+    staged = df.withColumn(_CHUNK, chunk)
     last_in_chunk = F.max(F.when(F.col(value).isNotNull(),
                                  F.struct(*[F.col(c) for c in order], F.col(value).alias("_val"))))
-    summary = staged.where(F.col("_hot")).groupBy(*by, _CHUNK).agg(last_in_chunk.alias("_last"))
+    summary = staged.groupBy(*by, _CHUNK).agg(last_in_chunk.alias("_last"))
     before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     seed = summary.select(*by, _CHUNK,
                           F.last(F.col("_last._val"), ignorenulls=True).over(before).alias("_seed"))
@@ -90,7 +67,7 @@ def fill_forward(df: DataFrame, by: list[str], order: list[str], value: str,
     return (_join_seed(staged, seed, by)
             .withColumn(out, F.coalesce(F.last(F.col(value), ignorenulls=True).over(within),
                                         F.col("_seed")))
-            .drop(_CHUNK, "_hot", "_seed"))
+            .drop(_CHUNK, "_seed"))
 
 
 def offset_chunk(offset: Column, width: int = 1 << 20) -> Column:

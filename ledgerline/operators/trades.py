@@ -32,15 +32,14 @@ def share_volume(trades: DataFrame) -> DataFrame:
         F.sum(F.col("shares").cast("bigint")).alias("shares"), first.alias("industry"))
 
 
-def share_volume_updates(trades: DataFrame, chunk_offsets: int = 1 << 20,
-                         hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+def share_volume_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """A symbol's new total after each of its trades, with its first-seen
     industry. The running sum is chunked by offset range so a hot symbol is
     spread over many tasks."""
     running = sequences.running_total(
         trades.select("partition", "offset", "symbol", F.col("shares").cast("bigint").alias("shares")),
         by=["symbol"], order=SYMBOL_ORDER, value="shares",
-        chunk=sequences.offset_chunk(F.col("offset"), chunk_offsets), out="total", hot_rows=hot_rows)
+        chunk=sequences.offset_chunk(F.col("offset"), chunk_offsets), out="total")
     first = trades.groupBy("symbol").agg(
         F.min_by(F.col("industry"), F.struct(*[F.col(c) for c in SYMBOL_ORDER])).alias("industry"))
     return (running.join(first, "symbol")
@@ -66,13 +65,12 @@ def top_symbols(volumes: DataFrame, n: int = TOP_N) -> DataFrame:
                 e["industry"].alias("industry"))).alias("top")))
 
 
-def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20,
-                        hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Each industry's top five after every trade: one row per trade with
     the top five of the traded symbol's first-seen industry. See
     :mod:`ledgerline.operators.top_updates`."""
     from ledgerline.operators import top_updates
-    updates = share_volume_updates(trades, chunk_offsets, hot_rows)
+    updates = share_volume_updates(trades, chunk_offsets)
     return top_updates.top_symbols_updates(
         updates, sequences.offset_chunk(F.col("offset"), chunk_offsets))
 
@@ -100,32 +98,31 @@ def volume_snapshot(trades: DataFrame, at) -> DataFrame:
 
 
 def trade_sessions(trades: DataFrame, gap: str | int = SESSION_GAP,
-                   chunk_seconds: int = 3600, hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+                   chunk_seconds: int = 6 * 3600) -> DataFrame:
     """Trade counts per (customer, symbol, industry) session.
 
     A session ends where two consecutive event times of its group are more
-    than ``gap`` apart; exactly ``gap`` continues it. A group with at least
-    ``hot_rows`` trades is sessionized per hour of event time, so it is
-    spread over many tasks; only the first and last session of each hour can
-    touch a neighbouring hour, and those few rows per group are merged across
-    hour borders in a second, small pass. Other groups are sessionized whole.
+    than ``gap`` apart; exactly ``gap`` continues it. Groups are sessionized
+    per chunk of event time, so a large one is spread over many tasks. Only a
+    session that starts or ends within ``gap`` of its chunk's border can go on
+    beyond it; those few are merged in a second, small pass.
     The result equals sessionizing each whole group.
     """
     gap_us = int(round(times.parse_interval_seconds(gap) * 1_000_000))
     chunk_us = chunk_seconds * 1_000_000
     g = SESSION_GROUP
     with_us = trades.select(*g, F.unix_micros("eventTime").alias("_us"))
-    timed = sequences.skew_aware_chunk(with_us, g, times.floor_div(F.col("_us"), chunk_us), hot_rows)
+    timed = with_us.withColumn("_chunk", times.floor_div(F.col("_us"), chunk_us))
     in_chunk = Window.partitionBy(*g, "_chunk").orderBy("_us")
     starts = F.when(F.lag("_us").over(in_chunk).isNull()
                     | (F.col("_us") - F.lag("_us").over(in_chunk) > F.lit(gap_us)), 1).otherwise(0)
     local = (timed.withColumn("_sid", F.sum(starts).over(
                 in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .groupBy(*g, "_chunk", "_hot", "_sid")
+             .groupBy(*g, "_chunk", "_sid")
              .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end"),
                   F.count(F.lit(1)).alias("count")))
-    local = local.withColumn("_last_sid", F.max("_sid").over(Window.partitionBy(*g, "_chunk")))
-    edge = F.col("_hot") & ((F.col("_sid") == 1) | (F.col("_sid") == F.col("_last_sid")))
+    edge = ((F.col("_start") - F.col("_chunk") * chunk_us <= gap_us)
+            | ((F.col("_chunk") + 1) * chunk_us - F.col("_end") <= gap_us))
     interior = local.where(~edge).select(*g, "_start", "_end", "count")
     by_start = Window.partitionBy(*g).orderBy("_start")
     merged = (local.where(edge)
@@ -172,8 +169,7 @@ def customer_session_messages(sessions: DataFrame, names: DataFrame) -> DataFram
         "customerId", "symbol", "industry", "sessionStart", "count", "customerName", "message")
 
 
-def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3600,
-                    hot_rows: int | None = sequences.HOT_ROWS) -> DataFrame:
+def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Add the industry news current at each session's last trade.
 
     As-of join: the latest decoded news change of the same industry key with
@@ -192,7 +188,7 @@ def with_news_as_of(sessions: DataFrame, news: DataFrame, chunk_seconds: int = 3
     both = session_rows.unionByName(news_rows, allowMissingColumns=True)
     filled = sequences.fill_forward(
         both, by=["industry"], order=["_t", "_kind", "_offset", "_partition"], value="_change",
-        chunk=times.time_bucket(F.col("_t"), chunk_seconds), out="_current", hot_rows=hot_rows)
+        chunk=times.time_bucket(F.col("_t"), chunk_seconds), out="_current")
     live = ~F.col("_current.deleted")
     return (filled.where(F.col("_kind") == 1)
             .withColumn("newsIndustry", F.when(live, F.col("_current.newsIndustry")))

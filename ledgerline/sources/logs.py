@@ -33,24 +33,13 @@ def _envelope(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has
-    task slots (one small file, one row group) over all slots. Per-record
-    decoding is CPU heavy, so this pays for its small shuffle; a large input
-    already has at least that many splits and is left alone."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet",
              options: dict[str, str] | None = None) -> DataFrame:
     """Read a whole log as a batch DataFrame of envelope rows."""
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt != "kafka":
         reader = reader.schema(schemas.LOG_ENVELOPE)
-    return spread_small_input(_envelope(reader.load(path)))
+    return _envelope(reader.load(path))
 
 
 def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -71,7 +60,7 @@ def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_request_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a log of received HTTP request bodies."""
-    return spread_small_input(spark.read.schema(schemas.ORDER_REQUEST_LOG).parquet(path))
+    return spark.read.schema(schemas.ORDER_REQUEST_LOG).parquet(path)
 
 
 def read_request_log_stream(spark: SparkSession, path: str,

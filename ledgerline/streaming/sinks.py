@@ -1,15 +1,18 @@
 """Batch-addressed sinks that make ``foreachBatch`` outputs exactly once.
 
 Structured Streaming replays a micro-batch with the same ``batch_id`` and
-the same input after a failure. Each output of a batch is written to its own
-``batch=<id>`` folder and skipped when that folder already holds a
-``_SUCCESS`` marker, so a replay neither duplicates nor changes any row.
+the same input after a failure. Each output of a batch is written to a hidden
+folder and moved to its own ``batch=<id>`` folder when complete, so queries
+that follow the table never see half a batch. A replay skips batches whose
+folder exists, so it neither duplicates nor changes any row.
 Readers see a table of all batch folders, with ``batch`` as a partition
 column for pruning and ordering.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,24 +20,38 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as an object of it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
+def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{batch_path(root, batch_id)}/_SUCCESS")
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int,
                      partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as batch ``batch_id`` of the table at ``root`` unless that
-    batch is already complete. Returns whether it wrote."""
-    path = batch_path(root, batch_id)
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    batch is already complete. Returns whether it wrote.
+
+    An attempt that dies leaves its hidden folder behind; no reader looks there."""
+    spark, path = df.sparkSession, batch_path(root, batch_id)
+    if is_complete(spark, root, batch_id):
         return False
-    writer = df.write.mode("overwrite")
+    pending = f"{root.rstrip('/')}/_pending/{batch_id}-{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(pending)
+    files, source = _file_system(spark, pending)
+    if not files.rename(source, _file_system(spark, path)[1]):
+        raise OSError(f"could not move the finished batch to {path}")
     return True
 
 

@@ -3,10 +3,8 @@
 Volumes: a streaming aggregation per symbol (sum of shares and first-seen
 industry) in update mode. Each micro-batch hands its changed totals to
 ``foreachBatch``, which appends them to a volume change log addressed by
-``batch_id`` and partitioned by a hash bucket of the industry, then recomputes the top five of
-exactly the industries that changed, from the latest totals of all their
-symbols, so a symbol that fell out can return and a new leader enters with
-its full total. Replayed batches are skipped, so each trade counts once. Every
+``batch_id``, then ranks the latest totals of all symbols again, so a symbol
+that fell out can return and a new leader enters with its full total. Replayed batches are skipped, so each trade counts once. Every
 ``snapshot_every`` batches the current totals are also written as a
 snapshot, and readers start from the latest snapshot.
 
@@ -43,23 +41,13 @@ def volume_stream(trades: DataFrame) -> DataFrame:
                                         first.alias("industry"))
 
 
-INDUSTRY_BUCKETS = 64
-
-
-def industry_bucket(industry) -> F.Column:
-    """Folder bucket of an industry in the volume change log; hashing keeps
-    any industry text (even an empty one) out of folder names."""
-    return F.pmod(F.xxhash64(industry), F.lit(INDUSTRY_BUCKETS)).cast("int")
-
-
-def current_volumes(spark: SparkSession, updates_root: str, industries: list[str] | None = None,
-                    up_to_batch: int | None = None, snapshots_root: str | None = None) -> DataFrame:
-    """Latest total per symbol: what a running job shows now.
+def current_volumes(spark: SparkSession, updates_root: str, up_to_batch: int | None = None,
+                    snapshots_root: str | None = None) -> DataFrame:
+    """Latest total and first-seen industry per symbol: what a running job shows now.
 
     Reads the latest snapshot at or before ``up_to_batch`` (when
     ``snapshots_root`` has one) and only the change batches after it, so the
-    read does not grow with the number of batches. Partition pruning limits
-    both to the buckets of ``industries``."""
+    read does not grow with the number of batches."""
     snapshots = [b for b in sinks.completed_batches(spark, snapshots_root) if up_to_batch is None
                  or b <= up_to_batch] if snapshots_root else []
     base = snapshots[-1] if snapshots else -1
@@ -69,35 +57,23 @@ def current_volumes(spark: SparkSession, updates_root: str, industries: list[str
     if snapshots:
         snapshot = spark.read.parquet(sinks.batch_path(snapshots_root, base)).withColumn("batch", F.lit(base))
         log = log.unionByName(snapshot)
-    if industries is not None:
-        buckets = [r.b for r in spark.createDataFrame([(i,) for i in industries], "i string")
-                   .select(industry_bucket(F.col("i")).alias("b")).distinct().collect()]
-        log = log.where(F.col("industry_bucket").isin(buckets) & F.col("industry").isin(industries))
-    latest = F.max_by(F.struct("shares"), F.col("batch"))
-    return (log.groupBy("symbol", "industry").agg(latest.alias("_r"))
-            .select("symbol", F.col("_r.shares").alias("shares"), "industry"))
+    latest = F.max_by(F.struct("shares", "industry"), F.col("batch"))
+    return log.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.shares", "_r.industry")
 
 
 def _volume_batch(out: dict[str, str], snapshot_every: int):
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.persist()
-        try:
-            sinks.write_batch_once(changed.withColumn("industry_bucket", industry_bucket(F.col("industry"))),
-                                   out["volume_updates"], batch_id, partition_by=["industry_bucket"])
-            industries = [r.industry for r in changed.select("industry").distinct().collect()]
-            if not industries:
-                return
-            volumes = current_volumes(spark, out["volume_updates"], industries, up_to_batch=batch_id,
-                                      snapshots_root=out["volume_snapshots"])
-            sinks.write_batch_once(T.top_symbols(volumes), out["top_symbols"], batch_id)
-            if batch_id > 0 and batch_id % snapshot_every == 0:
-                everything = current_volumes(spark, out["volume_updates"], up_to_batch=batch_id,
-                                             snapshots_root=out["volume_snapshots"])
-                sinks.write_batch_once(everything.withColumn("industry_bucket", industry_bucket(F.col("industry"))),
-                                       out["volume_snapshots"], batch_id, partition_by=["industry_bucket"])
-        finally:
-            changed.unpersist()
+        if not sinks.write_batch_once(changed, out["volume_updates"], batch_id) and sinks.is_complete(
+                spark, out["top_symbols"], batch_id):
+            return
+        # All industries are ranked again: a symbol can leave one when an
+        # earlier trade of it arrives late, and volumes have one row per symbol.
+        volumes = current_volumes(spark, out["volume_updates"], up_to_batch=batch_id,
+                                  snapshots_root=out["volume_snapshots"])
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            sinks.write_batch_once(volumes, out["volume_snapshots"], batch_id)
+        sinks.write_batch_once(T.top_symbols(volumes), out["top_symbols"], batch_id)
     return handle
 
 
@@ -181,10 +157,9 @@ def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str,
 
 
 def latest_top_symbols(spark: SparkSession, top_root: str) -> DataFrame:
-    """The latest emitted top five per industry."""
-    emitted = sinks.read_batches(spark, top_root)
-    latest = F.max_by(F.struct("top"), F.col("batch"))
-    return emitted.groupBy("industry").agg(latest.alias("_r")).select("industry", "_r.top")
+    """The current top five per industry: those of the last batch."""
+    last = sinks.completed_batches(spark, top_root)[-1]
+    return spark.read.parquet(sinks.batch_path(top_root, last))
 
 
 def read_volume_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:

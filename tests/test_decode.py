@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pytest
+
+from ledgerline import schemas
 from ledgerline.operators import decode, encode, purchases as P
 from tests.builders import at, iso, log_frame, purchase, purchase_row, trade, trade_row, T
 
@@ -105,3 +108,12 @@ def test_order_requests(spark):
     ok = decode.decode_order_requests(df).orderBy("received_at").collect()
     assert [r.items for r in ok] == [[1, 2, 3], [], [1, 23]]
     assert decode.order_request_rejects(df).count() == 5
+
+
+@pytest.mark.parametrize("extra", [" x", "{}", ',{"a":1}', "}", "]", '],"', ' "'])
+def test_text_after_the_object_is_rejected(spark, extra):
+    body = '{"customerId":1,"items":[1]}'
+    rows = [(None, body), (None, body + extra), (None, f" {body}\n")]
+    requests = spark.createDataFrame(rows, schemas.ORDER_REQUEST_LOG)
+    assert decode.decode_order_requests(requests).count() == 2
+    assert [r.body for r in decode.order_request_rejects(requests).collect()] == [body + extra]

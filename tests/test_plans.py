@@ -41,4 +41,12 @@ def test_point_lookup_pushes_the_filter_and_prunes_columns(spark, sf001, tmp_pat
                                   "purchase_rejects", "decode_trades", "route_beer_sales"])
 def test_each_payload_is_parsed_once(spark, sf001, name):
     plan = physical_plan(QUERIES[name](spark, sf001))
-    assert plan.count("parseJson(value") == 1, plan
+    assert plan.count("parseJson(concat([, value") == 1, plan
+
+
+def test_running_rewards_reads_the_log_at_most_twice(spark, sf001, tmp_path):
+    from ledgerline.plans import purchases
+    log = spark.read.parquet(f"{sf001}/purchase_log.parquet")
+    log.repartition(12).write.parquet(str(tmp_path / "purchase_log.parquet"))
+    plan = physical_plan(purchases.running_rewards(spark, str(tmp_path)))
+    assert 1 <= plan.count("FileScan parquet") <= 2, plan

@@ -47,10 +47,8 @@ def test_demo_correlation_keeps_coffee_time_first(demo_masked):
 
 def test_demo_rewards_follow_arrival_not_event_time(demo_masked):
     want = {0: 2000, 1: 4000, 2: 2000, 3: 6000, 6: 2000, 7: 200, 8: 2200}
-    for hot_rows in (None, 1, 10 ** 6):
-        rows = {r.offset: r.totalRewardPoints
-                for r in P.running_rewards(demo_masked, chunk_seconds=1, hot_rows=hot_rows).collect()}
-        assert rows == want
+    rows = {r.offset: r.totalRewardPoints for r in P.running_rewards(demo_masked, chunk_seconds=1).collect()}
+    assert rows == want
 
 
 def test_demo_balances(spark, demo_masked):
@@ -103,9 +101,8 @@ def test_correlation_window_is_inclusive_to_the_millisecond(spark):
             purchase_row(2, purchase("c", "Electronics", date=at(25))),
             purchase_row(3, purchase("c", "Electronics", date=at(25.001)))]
     masked = P.mask_purchases(decode.decode_purchases(log_frame(spark, rows)))
-    for hot_rows in (1, None, 10 ** 6):
-        pairs = P.correlate_purchases(P.department_branches(masked), hot_rows=hot_rows).collect()
-        assert sorted(r.electronicsOffset for r in pairs) == [1, 2]
+    pairs = P.correlate_purchases(P.department_branches(masked)).collect()
+    assert sorted(r.electronicsOffset for r in pairs) == [1, 2]
 
 
 def test_correlation_emits_every_pair(spark):
@@ -126,7 +123,7 @@ def test_correlation_matches_brute_force_on_a_hot_customer(spark):
     masked = P.mask_purchases(decode.decode_purchases(log_frame(spark, rows)))
     branches = P.department_branches(masked)
     got = sorted((r.coffeeOffset, r.electronicsOffset)
-                 for r in P.correlate_purchases(branches, hot_rows=1).collect())
+                 for r in P.correlate_purchases(branches).collect())
     assert got == sorted((r.coffeeOffset, r.electronicsOffset)
                          for r in P.correlate_purchases(branches).collect())
     times = {i: round(i * 7.3 * 1000) for i in range(60)}

@@ -14,24 +14,19 @@ def test_running_total_across_chunks_with_a_hot_key(spark):
     rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 5)}", i, rnd.randint(-5, 50))
             for i in range(500)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    got = {}
-    for hot_rows in (None, 50, 10 ** 6):
-        out = sequences.running_total(df, ["k"], ["o"], "v", F.floor(F.col("o") / 7), "total",
-                                      hot_rows=hot_rows)
-        got[hot_rows] = {r.o: r.total for r in out.collect()}
+    out = sequences.running_total(df, ["k"], ["o"], "v", F.floor(F.col("o") / 7), "total")
     running, want = {}, {}
     for k, o, v in rows:
         running[k] = running.get(k, 0) + v
         want[o] = running[k]
-    assert got[None] == want and got[50] == want and got[10 ** 6] == want
+    assert {r.o: r.total for r in out.collect()} == want
 
 
 def test_fill_forward_across_empty_chunks(spark):
     rows = [("a", 0, 1), ("a", 1, None), ("a", 50, None), ("a", 51, 7), ("a", 90, None),
             ("b", 3, None), ("b", 4, 2), ("b", 200, None)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    for hot_rows in (None, 1, 10 ** 6):
-        out = sequences.fill_forward(df, ["k"], ["o"], "v", F.floor(F.col("o") / 10), "f", hot_rows=hot_rows)
-        got = {(r.k, r.o): r.f for r in out.collect()}
-        assert got == {("a", 0): 1, ("a", 1): 1, ("a", 50): 1, ("a", 51): 7, ("a", 90): 7,
-                       ("b", 3): None, ("b", 4): 2, ("b", 200): 2}
+    out = sequences.fill_forward(df, ["k"], ["o"], "v", F.floor(F.col("o") / 10), "f")
+    got = {(r.k, r.o): r.f for r in out.collect()}
+    assert got == {("a", 0): 1, ("a", 1): 1, ("a", 50): 1, ("a", 51): 7, ("a", 90): 7,
+                   ("b", 3): None, ("b", 4): 2, ("b", 200): 2}

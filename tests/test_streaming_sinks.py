@@ -6,6 +6,7 @@ import datetime as dt
 
 from ledgerline.streaming import purchases as SP
 from ledgerline.streaming import sinks
+from ledgerline.streaming import trades as ST
 
 
 def test_a_batch_is_written_once(spark, tmp_path):
@@ -37,3 +38,26 @@ def test_empty_batches_read_back_as_an_empty_table(spark, tmp_path):
     assert sinks.write_batch_once(empty, root, 0)
     assert sinks.completed_batches(spark, root) == [0]
     assert sinks.read_batches(spark, root).count() == 0
+
+
+def test_a_died_attempt_leaves_no_rows(spark, tmp_path):
+    root = tmp_path / "out"
+    frame = spark.createDataFrame([(1, "a")], "id int, v string")
+    frame.write.parquet(str(root / "_pending" / "3-died"))
+    assert sinks.completed_batches(spark, str(root)) == []
+    assert sinks.write_batch_once(frame, str(root), 3)
+    assert [tuple(r) for r in sinks.read_batches(spark, str(root)).collect()] == [(1, "a", 3)]
+
+
+def test_a_symbol_leaves_its_industry_when_an_earlier_trade_arrives(spark, tmp_path):
+    out = ST.outputs(str(tmp_path))
+    handle = ST._volume_batch(out, snapshot_every=2)
+    schema = "symbol string, shares long, industry string"
+    handle(spark.createDataFrame([("AAA", 10, "steel")], schema), 0)
+    handle(spark.createDataFrame([("AAA", 17, "Steel")], schema), 1)
+    for batch in (2, 3):
+        handle(spark.createDataFrame([("BBB", batch, "wood")], schema), batch)
+        volumes = ST.current_volumes(spark, out["volume_updates"], snapshots_root=out["volume_snapshots"])
+        assert sorted(map(tuple, volumes.collect())) == [("AAA", 17, "Steel"), ("BBB", batch, "wood")]
+        top = ST.latest_top_symbols(spark, out["top_symbols"]).collect()
+        assert sorted((r.industry, r.top[0].symbol) for r in top) == [("Steel", "AAA"), ("wood", "BBB")]

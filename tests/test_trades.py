@@ -90,9 +90,8 @@ def test_sessions_split_by_hour_match_whole_group_sessions(spark):
     for _ in range(300):
         t += rnd.choice([0, 3, 9, 19, 20, 21, 31, 45])
         seconds.append(t)
-    got = _sessions(spark, seconds, chunk_seconds=60, hot_rows=1)
-    assert _sessions(spark, seconds, chunk_seconds=60, hot_rows=None) == got
-    assert _sessions(spark, seconds, chunk_seconds=60) == got
+    got = _sessions(spark, seconds, chunk_seconds=60)
+    assert _sessions(spark, seconds, chunk_seconds=15) == got
     ordered, want, count = sorted(seconds), [], 1
     for a, b in zip(ordered, ordered[1:]):
         if b - a > 20:
@@ -117,7 +116,7 @@ def test_news_as_of_session_end_follows_deletions(spark):
         [("c", s, "ind", at(e), at(e), 1) for s, e in [("A", 5), ("B", 10), ("C", 35)]],
         "customerId string, symbol string, industry string, sessionStart timestamp, "
         "sessionEnd timestamp, count bigint")
-    got = {r.symbol: r.news for r in Tr.with_news_as_of(sessions, news, chunk_seconds=7, hot_rows=1).collect()}
+    got = {r.symbol: r.news for r in Tr.with_news_as_of(sessions, news, chunk_seconds=7).collect()}
     assert got == {"A": None, "B": "n1", "C": None}
 
 
@@ -144,7 +143,7 @@ def test_top_five_after_every_trade_matches_brute_force(spark):
         trades_in_order.append((o, p, sym, shares, industry))
     trades = decode.decode_trades(log_frame(spark, rows))
     got = {(r.partition, r.offset): (r.industry, [(e.symbol, e.shares) for e in r.top])
-           for r in Tr.top_symbols_updates(trades, chunk_offsets=16, hot_rows=1).collect()}
+           for r in Tr.top_symbols_updates(trades, chunk_offsets=16).collect()}
     first, totals, want = {}, {}, {}
     for o, p, sym, shares, industry in trades_in_order:
         first.setdefault(sym, industry)
