@@ -26,7 +26,7 @@ from ledgerline.llm.tables import read_documents
 # Splits a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 16
-PIECES_KEPT = 800_000
+PIECES_KEPT = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -40,7 +40,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.settled = lru_cache(1 << 18)(self._settled)
+        self.settled = lru_cache(1 << 16)(self._settled)
         self.split = regex.compile(PIECES).findall
         self.known: dict[str, tuple[int, ...]] = {}
 

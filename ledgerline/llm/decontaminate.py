@@ -28,7 +28,7 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.6  # share of the item's score against itself
 OVERLAP = 0.8
 SHINGLE_WORDS = 5
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 BLOCK_ITEMS = 8  # items per block; items of like length share one, which keeps the bounds tight
 ROUNDING = 1e-6  # keeps rounded bounds from hiding an item
 INDEX_BYTES = 1 << 18  # items are indexed in parts of at most this much text

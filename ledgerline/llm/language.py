@@ -29,7 +29,8 @@ LANGUAGES = 256  # a corpus with more labels than this is refused
 SWITCH_PENALTY = 12.0
 OTHER_SCRIPT = 30.0
 SCRIPT_SHARE = 0.01
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
+TEXTS_AT_ONCE = 500
 UNKNOWN = "und"
 
 # First code point of each script's main block, in Unicode order; letters
@@ -96,7 +97,7 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
                 words[lang].update(text.lower().split())
-                if len(words[lang]) > WORDS_KEPT:
+                if len(words[lang]) > WORDS_KEPT // 2:
                     settle(lang)
         for lang in words:
             settle(lang)
@@ -137,15 +138,18 @@ class LanguageModel:
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
         """Row of each word in ``scores``; row zero is for words without letters."""
-        split = [text.lower().split() for text in texts]
         if self.scores is None or len(self.known) > WORDS_KEPT:
             self.known, self.scores = {}, np.zeros((1, len(self.languages)), np.float32)
-        new = {word: script_of(word) for word in set().union(*split) - self.known.keys()}
-        self.known.update((word, 0) for word, script in new.items() if script is None)
-        lettered = [word for word, script in new.items() if script is not None]
-        self.known.update(zip(lettered, range(len(self.scores), len(self.scores) + len(lettered))))
-        self.scores = np.concatenate([self.scores, self.word_scores(lettered, [new[word] for word in lettered])])
-        return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.lower().split() for text in texts[at:at + TEXTS_AT_ONCE]]
+            new = {word: script_of(word) for word in set().union(*split) - self.known.keys()}
+            self.known.update((word, 0) for word, script in new.items() if script is None)
+            lettered = [word for word, script in new.items() if script is not None]
+            self.known.update(zip(lettered, range(len(self.scores), len(self.scores) + len(lettered))))
+            self.scores = np.concatenate([self.scores, self.word_scores(lettered, [new[word] for word in lettered])])
+            found += [np.fromiter(map(self.known.__getitem__, words), np.int32, len(words)) for words in split]
+        return found
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -169,7 +173,7 @@ def label_words(model: LanguageModel, texts: list[np.ndarray]) -> list[np.ndarra
     steps = int(lengths[0]) if len(lengths) else 0
     active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(1, steps + 1))
     starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-    words = np.concatenate([texts[i] for i in order]) if order else np.zeros(0, np.int64)
+    words = np.concatenate([texts[i] for i in order]) if order else np.zeros(0, np.int32)
     best = np.zeros((len(order), len(model.languages)), np.float32)
     came_from, switched = [], []
     for step in range(steps):

@@ -24,7 +24,7 @@ from ledgerline.llm.tables import read_documents, stored
 BINS = 256
 STORED_BITS = 4  # two bins per byte
 SHINGLE_WORDS = 5
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 
 

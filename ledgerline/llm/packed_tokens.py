@@ -35,7 +35,7 @@ from ledgerline.session import new_work_dir
 
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
-WORDS_KEPT = 800_000
+WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 5000
 END_ID = 1
 
@@ -153,7 +153,10 @@ class WordEncoder:
 
     def prepare(self, texts: list[str]) -> None:
         """Learn the new words of many texts at once."""
-        self._know(set().union(*map(self._words, texts)))
+        words: set[bytes] = set()
+        for text in texts:
+            words.update(self._words(text))
+        self._know(words)
 
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
