@@ -26,7 +26,7 @@ from ledgerline.llm.tables import read_documents
 # Splits a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 16
-PIECES_KEPT = 500_000
+PIECES_KEPT = 250_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -14,7 +14,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
 import numpy as np
@@ -142,6 +142,7 @@ class LanguageModel:
             self.known, self.scores = {}, np.zeros((1, len(self.languages)), np.float32)
         found = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
+            # Words of earlier texts keep their rows until the next call.
             split = [text.lower().split() for text in texts[at:at + TEXTS_AT_ONCE]]
             new = {word: script_of(word) for word in set().union(*split) - self.known.keys()}
             self.known.update((word, 0) for word, script in new.items() if script is None)
@@ -218,14 +219,15 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<first_word: int, words: int, lang: string>>")
-    def find(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        if model.languages:
-            words = model.words([text or "" for text in texts])
-            found = [_describe(model, w, labels) for w, labels in zip(words, label_words(model, words))]
-        else:
-            found = [(UNKNOWN, 0.0, [])] * len(texts)
-        return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = replace(shared.value, known={}, scores=None)  # its memory goes with the task
+        for texts in batches:
+            if model.languages:
+                words = model.words([text or "" for text in texts])
+                found = [_describe(model, w, labels) for w, labels in zip(words, label_words(model, words))]
+            else:
+                found = [(UNKNOWN, 0.0, [])] * len(texts)
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
 
     return find.asNondeterministic()(text)  # so that the optimizer never runs it twice
 
