@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read_documents
+from ledgerline.llm.tables import bound_batches, read_documents
 
 FEATURES = 1 << 16  # bounds the model: one number per feature and language
 LANGUAGES = 256  # a corpus with more labels than this is refused
@@ -97,7 +97,7 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
                 words[lang].update(text.lower().split())
-                if len(words[lang]) > WORDS_KEPT // 2:
+                if len(words[lang]) > WORDS_KEPT // 4:
                     settle(lang)
         for lang in words:
             settle(lang)
@@ -155,6 +155,7 @@ class LanguageModel:
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Fit the model to ``labelled(text, lang)``; only its fixed-size table reaches the driver."""
+    bound_batches(labelled.sparkSession)
     rows = feature_counts(labelled).toPandas()
     languages = sorted(rows["lang"].unique())
     if len(languages) > LANGUAGES:

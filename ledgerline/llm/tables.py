@@ -12,7 +12,21 @@ from pyspark.sql import functions as F
 from ledgerline.session import new_work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 4000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand fewer rows at once to Python workers, since texts are long.
+
+    A smaller limit that the session already has stays.
+    """
+    if int(spark.conf.get(BATCH_ROWS)) > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
