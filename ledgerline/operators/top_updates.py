@@ -8,63 +8,67 @@ kept small:
 
 1. Running totals per trade come from ``share_volume_updates`` (chunked).
 2. For each (symbol, offset chunk) the total at the chunk's end is one
-   aggregate row.
-3. Per industry, a pass over those end-of-chunk rows (at most symbols x
-   chunks rows, independent of the number of trades) yields, for every chunk,
-   the totals of all the industry's symbols at the chunk's start: the seed.
-4. Trades are grouped by (industry, chunk) and cogrouped with their seed.
-   Each group replays its trades in order over a dictionary holding at most
-   one entry per symbol of the industry and emits the top five after each.
+   aggregate row. It holds until the next chunk in which the symbol trades.
+3. A chunk of an industry needs the starting totals of the symbols that trade
+   in it, and of the others only the five largest, since those stand still.
+4. Trades are grouped by (industry, chunk) and cogrouped with these totals.
+   Each group keeps its symbols ranked and moves only the traded one.
 
 A hot industry is thus spread over its chunks, and no group holds more than
-one chunk of trades plus one entry per symbol.
+one chunk of trades and the totals of the symbols in it.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, insort
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The group functions run in Python workers; ship them by value so workers
+# The group function runs in Python workers; ship it by value so workers
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOP_N = 5
-SEED_SCHEMA = "industry string, _chunk bigint, seed_symbols array<string>, seed_shares array<bigint>"
 UPDATE_SCHEMA = ("partition int, offset bigint, industry string, "
                  "top array<struct<symbol: string, shares: bigint, industry: string>>")
 
 
-def _seeds(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per chunk of one industry: every symbol's total before the chunk."""
-    pdf = pdf.sort_values("_chunk", kind="stable")
-    totals: dict[str, int] = {}
-    out = []
-    for chunk, rows in pdf.groupby("_chunk", sort=True):
-        out.append((rows["industry"].iloc[0], int(chunk), list(totals.keys()), list(totals.values())))
-        for symbol, shares in zip(rows["symbol"], rows["shares"]):
-            totals[symbol] = int(shares)
-    return pd.DataFrame(out, columns=["industry", "_chunk", "seed_symbols", "seed_shares"])
+def _starting_totals(updates: DataFrame) -> DataFrame:
+    """(industry, _chunk, symbol, shares) that can matter within each chunk."""
+    ends = (updates.groupBy("industry", "symbol", "_chunk")
+            .agg(F.max_by("shares", F.struct("offset", "partition")).alias("shares")))
+    last = ends.groupBy("industry").agg(F.max("_chunk").alias("_last"))
+    following = F.lead("_chunk").over(Window.partitionBy("industry", "symbol").orderBy("_chunk"))
+    held = ends.withColumn("_next", following).join(last, "industry")
+    trading = held.where("_next is not null").select("industry", F.col("_next").alias("_chunk"), "symbol", "shares")
+    first, until = F.col("_chunk") + 1, F.coalesce(F.col("_next") - 1, F.col("_last"))
+    idle = held.select("industry", "symbol", "shares",
+                       F.explode(F.when(first <= until, F.sequence(first, until))).alias("_chunk"))
+    rank = F.row_number().over(Window.partitionBy("industry", "_chunk").orderBy(F.col("shares").desc(), "symbol"))
+    # New column identities, since the result meets the updates it came from.
+    return (trading.unionByName(idle.withColumn("_rank", rank).where(F.col("_rank") <= TOP_N).drop("_rank"))
+            .toDF("industry", "_chunk", "symbol", "shares"))
 
 
-def _replay(trades: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
+def _replay(trades: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
     """Top five of the industry after each trade of one chunk."""
     if trades.empty:
         return pd.DataFrame(columns=["partition", "offset", "industry", "top"])
-    totals: dict[str, int] = {}
-    if not seed.empty:
-        totals = dict(zip(seed["seed_symbols"].iloc[0], (int(s) for s in seed["seed_shares"].iloc[0])))
+    totals = {symbol: int(shares) for symbol, shares in zip(before["symbol"], before["shares"])}
+    ranked = sorted((-shares, symbol) for symbol, shares in totals.items())
     trades = trades.sort_values(["offset", "partition"], kind="stable")
     industry = trades["industry"].iloc[0]
     tops = []
     for symbol, shares in zip(trades["symbol"], trades["shares"]):
+        if symbol in totals:
+            del ranked[bisect_left(ranked, (-totals[symbol], symbol))]
         totals[symbol] = int(shares)
-        ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:TOP_N]
-        tops.append([{"symbol": s, "shares": v, "industry": industry} for s, v in ranked])
+        insort(ranked, (-totals[symbol], symbol))
+        tops.append([{"symbol": s, "shares": -v, "industry": industry} for v, s in ranked[:TOP_N]])
     return pd.DataFrame({"partition": trades["partition"].astype("int32").to_numpy(),
                          "offset": trades["offset"].astype("int64").to_numpy(),
                          "industry": industry, "top": tops})
@@ -75,10 +79,6 @@ def top_symbols_updates(updates: DataFrame, chunk: F.Column) -> DataFrame:
     shares, industry) as from ``share_volume_updates``; ``chunk``: a
     non-decreasing function of the offset."""
     staged = updates.withColumn("_chunk", chunk)
-    order = F.struct("offset", "partition")
-    chunk_end = (staged.groupBy("industry", "symbol", "_chunk")
-                 .agg(F.max_by("shares", order).alias("shares")))
-    seeds = chunk_end.groupBy("industry").applyInPandas(_seeds, SEED_SCHEMA)
     return (staged.groupBy("industry", "_chunk")
-            .cogroup(seeds.groupBy("industry", "_chunk"))
+            .cogroup(_starting_totals(staged).groupBy("industry", "_chunk"))
             .applyInPandas(_replay, UPDATE_SCHEMA))

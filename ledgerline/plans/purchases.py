@@ -99,8 +99,10 @@ def write_purchases_by_customer(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def cluster_purchases_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket of every purchase record; a customer's records share one."""
-    return layout.cluster_by_customer(purchase_log(spark, data_dir))
+    """Write the log by customer and return the bucket of every record."""
+    out_dir = new_work_dir(spark, "purchases-by-customer")
+    write_purchases_by_customer(spark, data_dir, out_dir)
+    return spark.read.schema("partition int, offset bigint, bucket int").parquet(out_dir)
 
 
 def purchase_log_resume(spark: SparkSession, data_dir: str, stop: str = RESUME_STOP) -> DataFrame:
@@ -129,7 +131,7 @@ def run_purchase_flow(spark: SparkSession, data_dir: str, out_dir: str | None =
     paths = {name: f"{out}/{name}" for name in [
         "checked", "purchase_rejects", "masked", "masked_log", "employee_audit",
         "department_branches", "correlated_purchases", "purchase_patterns",
-        "running_rewards", "transactions_log"]}
+        "running_rewards", "reward_balances", "transactions_log"]}
     staged = decode.for_staging(decode.check_purchases(src))
     staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
@@ -148,9 +150,16 @@ def run_purchase_flow(spark: SparkSession, data_dir: str, out_dir: str | None =
     P.correlate_purchases(stored_branches).write.mode("overwrite").parquet(paths["correlated_purchases"])
     P.purchase_patterns(masked).write.mode("overwrite").parquet(paths["purchase_patterns"])
     P.running_rewards(masked).write.mode("overwrite").parquet(paths["running_rewards"])
+    P.reward_balances(masked, known_customers(spark, data_dir)).write.mode("overwrite").parquet(
+        paths["reward_balances"])
     return paths
 
 
+def balances_of(spark: SparkSession, balances_path: str, customers: list[str]) -> DataFrame:
+    """Point lookup of stored reward balances; the filter reaches the Parquet scan."""
+    return spark.read.parquet(balances_path).where(F.col("customerId").isin(customers))
+
+
 def purchase_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the purchase job and return its masked feed as written."""
     paths = run_purchase_flow(spark, data_dir)

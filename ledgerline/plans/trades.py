@@ -116,25 +116,39 @@ def enriched_trade_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _names(spark, data_dir), _news(spark, data_dir))
 
 
+def _published(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Records of a published log under the position they were read from."""
+    records = spark.read.schema("sourcePartition int, offset bigint, key string, value string").parquet(log_dir)
+    return records.withColumnRenamed("sourcePartition", "partition")
+
+
 def encode_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.encode_trade_records(_trades(spark, data_dir))
+    """Publish the decoded trades as a stock log and return its records."""
+    log_dir = new_work_dir(spark, "stock-log")
+    publish_trade_records(spark, data_dir, log_dir)
+    return _published(spark, log_dir)
 
 
 def encode_news_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.encode_news_changes(_news(spark, data_dir))
+    """Publish the news changes as a changelog and return its records."""
+    log_dir = new_work_dir(spark, "news-changelog")
+    publish_news_changes(spark, data_dir, log_dir)
+    return _published(spark, log_dir)
 
 
 def publish_trade_records(spark: SparkSession, data_dir: str, out_dir: str, partitions: int = 6) -> None:
     """Append the decoded trades to a stock log, every trade of a symbol in
     the same log partition."""
-    write_log(encode.encode_trade_records(_trades(spark, data_dir)).drop("partition"), out_dir,
+    records = encode.encode_trade_records(_trades(spark, data_dir))
+    write_log(records.withColumnRenamed("partition", "sourcePartition"), out_dir,
               cluster_by="key", partitions=partitions)
 
 
 def publish_news_changes(spark: SparkSession, data_dir: str, out_dir: str, partitions: int = 3) -> None:
     """Append the news changes to a changelog, every change of an industry in
     the same log partition; deletions stay null tombstones."""
-    write_log(encode.encode_news_changes(_news(spark, data_dir)).drop("partition"), out_dir,
+    changes = encode.encode_news_changes(_news(spark, data_dir))
+    write_log(changes.withColumnRenamed("partition", "sourcePartition"), out_dir,
               cluster_by="key", partitions=partitions)
 
 
@@ -150,7 +164,7 @@ def run_trade_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or new_work_dir(spark, "trade-flow")
     paths = {name: f"{out}/{name}" for name in [
         "checked", "trade_rejects", "share_volume", "share_volume_updates", "top_symbols",
-        "trade_sessions", "customer_session_messages", "news_session_messages"]}
+        "trade_sessions", "session_summaries_by_industry", "customer_session_messages", "news_session_messages"]}
     staged = decode.for_staging(decode.check_trades(trade_log(spark, data_dir)))
     staged.write.mode("overwrite").partitionBy("valid").parquet(paths["checked"])
     checked = spark.read.parquet(paths["checked"])
@@ -163,6 +177,7 @@ def run_trade_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     T.top_symbols(volumes).write.mode("overwrite").parquet(paths["top_symbols"])
     T.trade_sessions(trades).write.mode("overwrite").parquet(paths["trade_sessions"])
     sessions = spark.read.parquet(paths["trade_sessions"])
+    T.summaries_by_industry(sessions).write.mode("overwrite").parquet(paths["session_summaries_by_industry"])
     T.customer_session_messages(sessions, _names(spark, data_dir)).write.mode("overwrite").parquet(
         paths["customer_session_messages"])
     T.news_session_messages(sessions, _news(spark, data_dir)).write.mode("overwrite").parquet(

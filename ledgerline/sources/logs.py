@@ -71,20 +71,20 @@ def read_request_log_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def write_log(df: DataFrame, path: str, mode: str = "append",
-              cluster_by: str | None = None, partitions: int | None = None) -> None:
+def write_log(df: DataFrame, path: str, mode: str = "append", cluster_by: str | None = None,
+              partitions: int | None = None, files: int | None = None) -> None:
     """Append records to a file log.
 
     ``cluster_by`` names a column whose equal values must land in the same
-    log partition (the symbol of a trade, the industry of a news change);
-    the rows are hash-partitioned on it and the resulting ``partition``
-    column is written with them.
+    log partition (the symbol of a trade, the industry of a news change); the
+    ``partition`` column that is written is a hash of it. Each log partition is
+    cut into consecutive ranges of offsets, so several tasks write a hot one,
+    and its files, read in name order, keep the order of the records.
     """
     out = df
     if cluster_by is not None:
-        n = partitions or df.sparkSession.sparkContext.defaultParallelism
-        out = (df.withColumn("partition", F.pmod(F.hash(F.col(cluster_by)), F.lit(n)).cast("int"))
-               .repartition(n, "partition"))
-        if "offset" in df.columns:
-            out = out.sortWithinPartitions("partition", "offset")
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        order = ["partition", "offset" if "offset" in df.columns else cluster_by]
+        out = (df.withColumn("partition", F.pmod(F.hash(F.col(cluster_by)), F.lit(partitions or cores)).cast("int"))
+               .repartitionByRange(files or max(partitions or cores, cores), *order).sortWithinPartitions(*order))
     out.write.mode(mode).parquet(path)

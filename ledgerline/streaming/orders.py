@@ -31,7 +31,7 @@ def _order_batch(out: dict[str, str]):
 
 
 def start_order_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
+                       max_files_per_trigger: int | None = 1, available_now: bool = True):
     out = outputs(out_dir)
     requests = read_request_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = (requests.writeStream.foreachBatch(_order_batch(out))

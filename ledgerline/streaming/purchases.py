@@ -6,77 +6,62 @@ feed, the patterns and the department feeds, and upserts the employee audit.
 Every write is addressed by ``batch_id`` (see :mod:`ledgerline.streaming.sinks`),
 so a replayed batch changes nothing.
 
-Stage two follows the masked feed, which stage one publishes as a file log,
-with Spark's own state: running reward totals per customer through
-``applyInPandasWithState`` and the coffee/electronics correlation as a
-stream-stream join bounded by watermarks. Both write through the file sink,
-whose checkpointed commit log makes them exactly once across restarts.
+Stage two follows the masked feed, which stage one publishes as a file log.
+Running reward totals continue from a table of balances, which other jobs can
+query by customer. The coffee/electronics correlation is a stream-stream join
+bounded by watermarks; it writes through the file sink, whose commit log makes
+it exactly once across restarts.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.functions import times
 from ledgerline.operators import decode, purchases as P
 from ledgerline.sources.logs import read_log_stream
 from ledgerline.streaming import sinks
 
-# The state function runs in Python workers; ship it by value so workers need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REWARD_SCHEMA = ("partition int, offset bigint, customerId string, purchaseTotal decimal(29,4), "
-                 "totalRewardPoints bigint, currentRewardPoints bigint, daysFromLastPurchase int")
-REWARD_STATE = "total bigint"
+SNAPSHOT_EVERY = 50
+AUDIT_SCHEMA = ("date timestamp_ntz, employeeId string, item string, "
+                "arrival struct<timestamp: timestamp, partition: int, offset: bigint>")
+BALANCE_SCHEMA = "customerId string, points bigint"
 MASKED_FEED = "masked"
 
 
 def outputs(out_dir: str) -> dict[str, str]:
-    names = ["rejects", MASKED_FEED, "patterns", "branches", "audit", "rewards", "correlated"]
+    names = ["rejects", MASKED_FEED, "patterns", "branches", "audit", "rewards", "balances", "correlated"]
     return {n: f"{out_dir.rstrip('/')}/{n}" for n in names}
 
 
-def upsert_audit(flagged: DataFrame, audit_root: str) -> None:
+def _latest_flagged(flagged: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("employeeId", "item", "arrival"), F.col("arrival"))
+    return flagged.groupBy("date").agg(latest.alias("_r")).select("date", "_r.employeeId", "_r.item", "_r.arrival")
+
+
+def _audit_state(spark: SparkSession, audit_root: str, up_to_batch: int | None = None) -> DataFrame:
+    return _latest_flagged(sinks.state_log(spark, f"{audit_root}/changes", AUDIT_SCHEMA,
+                                           f"{audit_root}/snapshots", up_to_batch))
+
+
+def upsert_audit(flagged: DataFrame, audit_root: str, batch_id: int,
+                 snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Merge a batch of flagged purchases into the audit table.
 
-    The table is partitioned by purchase day; only the days the batch touches
-    are read and rewritten (dynamic partition overwrite). Each row keeps its
-    arrival position, and the merge keeps the latest one per date, so the
-    result does not depend on batch boundaries and a replay changes nothing.
+    The batch's latest purchase per date is added as one change batch, and
+    nothing written before is touched. Each row keeps its arrival position, so
+    the result does not depend on batch boundaries.
     """
-    spark = flagged.sparkSession
-    arrival = F.struct("timestamp", "partition", "offset")
-    incoming = flagged.select("date", "employeeId", "item", arrival.alias("arrival"))
-    days = [r.day for r in incoming.select(F.to_date("date").alias("day")).distinct().collect()]
-    if not days:
-        return
-    current_path = f"{audit_root}/current"
-    staged_path = f"{audit_root}/staging"
-    merged = incoming
-    if sinks.path_exists(spark, current_path):
-        existing = (spark.read.parquet(current_path)
-                    .where(F.col("day").isin(days))
-                    .select("date", "employeeId", "item", "arrival"))
-        merged = merged.unionByName(existing)
-    latest = (merged.groupBy("date")
-              .agg(F.max_by(F.struct("employeeId", "item", "arrival"), F.col("arrival")).alias("_r"))
-              .select("date", "_r.employeeId", "_r.item", "_r.arrival",
-                      F.to_date("date").alias("day")))
-    # Stage first: a table cannot be overwritten while the same job reads it.
-    latest.write.mode("overwrite").partitionBy("day").parquet(staged_path)
-    (spark.read.parquet(staged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(current_path))
+    incoming = flagged.withColumn("arrival", F.struct("timestamp", "partition", "offset"))
+    sinks.write_batch_once(_latest_flagged(incoming), f"{audit_root}/changes", batch_id)
+    sinks.write_snapshot_if_due(_audit_state(flagged.sparkSession, audit_root, batch_id),
+                                f"{audit_root}/snapshots", batch_id, snapshot_every)
 
 
 def read_audit(spark: SparkSession, audit_root: str) -> DataFrame:
-    return spark.read.parquet(f"{audit_root}/current").select("date", "employeeId", "item")
+    """The latest flagged purchase per date; empty when none was flagged."""
+    return _audit_state(spark, audit_root).select("date", "employeeId", "item")
 
 
 def _purchase_batch(out: dict[str, str]):
@@ -89,7 +74,7 @@ def _purchase_batch(out: dict[str, str]):
             sinks.write_batch_once(P.purchase_patterns(masked), out["patterns"], batch_id)
             sinks.write_batch_once(P.department_branches(masked).select(*P.BRANCH_ROW),
                                    out["branches"], batch_id)
-            upsert_audit(P.employee_purchases(masked), out["audit"])
+            upsert_audit(P.employee_purchases(masked), out["audit"], batch_id)
             masked.unpersist()
         finally:
             checked.unpersist()
@@ -97,7 +82,7 @@ def _purchase_batch(out: dict[str, str]):
 
 
 def start_purchase_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1, available_now: bool = True):
+                          max_files_per_trigger: int | None = 1, available_now: bool = True):
     """Stage one: one read of the raw log feeding every stateless output."""
     out = outputs(out_dir)
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -119,31 +104,42 @@ def masked_feed_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(root)
 
 
-def _reward_totals(key, chunks, state):
-    total = state.get[0] if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    totals = rows["currentRewardPoints"].astype("int64").cumsum() + total
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({
-        "partition": rows["partition"].astype("int32"), "offset": rows["offset"].astype("int64"),
-        "customerId": rows["customerId"], "purchaseTotal": rows["purchaseTotal"],
-        "totalRewardPoints": totals.astype("int64"),
-        "currentRewardPoints": rows["currentRewardPoints"].astype("int64"),
-        "daysFromLastPurchase": 0,
-    })
+def reward_balances(spark: SparkSession, balances_root: str, up_to_batch: int | None = None) -> DataFrame:
+    """(customerId, points): what each customer has earned so far."""
+    earned = sinks.state_log(spark, f"{balances_root}/changes", BALANCE_SCHEMA, f"{balances_root}/snapshots",
+                             up_to_batch)
+    return earned.groupBy("customerId").agg(F.sum("points").alias("points"))
+
+
+def _reward_batch(out: dict[str, str], snapshot_every: int):
+    def handle(masked: DataFrame, batch_id: int) -> None:
+        spark, balances = masked.sparkSession, out["balances"]
+        before = reward_balances(spark, balances, batch_id - 1).withColumnRenamed("customerId", "_customer")
+        rewards = P.running_rewards(masked)
+        total = F.col("totalRewardPoints") + F.coalesce("points", F.lit(0))
+        sinks.write_batch_once(
+            rewards.join(before, F.col("customerId").eqNullSafe(F.col("_customer")), "left")
+            .withColumn("totalRewardPoints", total).select(*rewards.columns), out["rewards"], batch_id)
+        written = spark.read.parquet(sinks.batch_path(out["rewards"], batch_id))
+        sinks.write_batch_once(written.groupBy("customerId").agg(F.sum("currentRewardPoints").alias("points")),
+                               f"{balances}/changes", batch_id)
+        sinks.write_snapshot_if_due(reward_balances(spark, balances, batch_id), f"{balances}/snapshots",
+                                    batch_id, snapshot_every)
+    return handle
 
 
-def running_rewards_stream(masked: DataFrame) -> DataFrame:
-    """Running totals per customer, continuing across batches in state.
+def start_reward_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                        snapshot_every: int = SNAPSHOT_EVERY):
+    """Running totals per customer, continuing from the stored balances.
 
-    Within a batch a customer's rows are summed in arrival order (timestamp,
-    partition, offset); the state holds one 64-bit total per customer.
+    Within a batch the totals are chunked by time as in the batch query, so a
+    hot customer's purchases are summed by many tasks.
     """
-    points = P.reward_points(masked).select("partition", "offset", "timestamp", "customerId",
-                                            "purchaseTotal", "currentRewardPoints")
-    return points.groupBy("customerId").applyInPandasWithState(
-        _reward_totals, REWARD_SCHEMA, REWARD_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = (masked_feed_stream(spark, out_dir).writeStream
+              .foreachBatch(_reward_batch(outputs(out_dir), snapshot_every))
+              .option("checkpointLocation", f"{checkpoint_dir}/rewards"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def correlated_purchases_stream(masked: DataFrame, within: str = P.CORRELATION_WINDOW,
@@ -195,9 +191,8 @@ def start_reward_and_correlation_streams(spark: SparkSession, out_dir: str, chec
                                          available_now: bool = True):
     """Stage two: stateful queries over the masked feed."""
     out = outputs(out_dir)
-    rewards = running_rewards_stream(masked_feed_stream(spark, out_dir))
     pairs = correlated_purchases_stream(masked_feed_stream(spark, out_dir))
-    return [start_file_sink(rewards, out["rewards"], f"{checkpoint_dir}/rewards", available_now),
+    return [start_reward_stream(spark, out_dir, checkpoint_dir, available_now),
             start_file_sink(pairs, out["correlated"], f"{checkpoint_dir}/correlated", available_now)]
 
 

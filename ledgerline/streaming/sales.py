@@ -68,7 +68,7 @@ def _sales_batch(out: dict[str, str], chunk_offsets: int):
 
 
 def start_beer_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True,
+                            max_files_per_trigger: int | None = 1, available_now: bool = True,
                             chunk_offsets: int = 1 << 20):
     out = outputs(out_dir)
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)

@@ -77,3 +77,27 @@ def completed_batches(spark: SparkSession, root: str) -> list[int]:
         if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def state_log(spark: SparkSession, updates_root: str, schema: str, snapshots_root: str | None = None,
+              up_to_batch: int | None = None) -> DataFrame:
+    """The latest snapshot and the change batches after it, with ``batch``.
+
+    Reading this does not grow with the number of batches, as long as the job
+    writes snapshots. Without any batch the table is empty."""
+    def done(root: str | None) -> list[int]:
+        return [b for b in completed_batches(spark, root) if up_to_batch is None or b <= up_to_batch] if root else []
+
+    snapshot = done(snapshots_root)[-1:]
+    newer = [b for b in done(updates_root) if not snapshot or b > snapshot[0]]
+    log = spark.createDataFrame([], f"{schema}, batch int")
+    for root, batches in ((snapshots_root, snapshot), (updates_root, newer)):
+        if batches:
+            log = log.unionByName(spark.read.schema(schema).option("basePath", root)
+                                  .parquet(*[batch_path(root, b) for b in batches]))
+    return log
+
+
+def write_snapshot_if_due(state: DataFrame, root: str, batch_id: int, every: int) -> None:
+    if batch_id > 0 and batch_id % every == 0:
+        write_batch_once(state, root, batch_id)

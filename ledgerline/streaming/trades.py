@@ -4,7 +4,8 @@ Volumes: a streaming aggregation per symbol (sum of shares and first-seen
 industry) in update mode. Each micro-batch hands its changed totals to
 ``foreachBatch``, which appends them to a volume change log addressed by
 ``batch_id``, then ranks the latest totals of all symbols again, so a symbol
-that fell out can return and a new leader enters with its full total. Replayed batches are skipped, so each trade counts once. Every
+that fell out can return and a new leader enters with its full total.
+Replayed batches are skipped, so each trade counts once. Every
 ``snapshot_every`` batches the current totals are also written as a
 snapshot, and readers start from the latest snapshot.
 
@@ -12,7 +13,8 @@ Sessions: ``session_window`` with a 20 second gap on record time and a
 15 minute watermark, in append mode, so each session is emitted once it is
 final. Messages: a query over the session output enriches each new batch of
 final sessions with the customer names and industry news as they are when
-the batch runs; both changelogs are re-read per batch.
+the batch runs. Two further queries follow those changelogs and store them
+decoded, names reduced to the latest change of each customer.
 """
 
 from __future__ import annotations
@@ -21,16 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import decode, tables, trades as T
-from ledgerline.sources.logs import read_log, read_log_stream
+from ledgerline.sources.logs import read_log_stream
 from ledgerline.streaming import sinks
 
 
 SNAPSHOT_EVERY = 50
+VOLUME_SCHEMA = "symbol string, shares bigint, industry string"
+NAME_SCHEMA = "customerId string, partition int, offset bigint, deleted boolean, name string"
+NEWS_SCHEMA = ("partition int, offset bigint, timestamp timestamp, industryKey string, deleted boolean, "
+               "newsIndustry string, news string")
 
 
 def outputs(out_dir: str) -> dict[str, str]:
     names = ["volume_updates", "volume_snapshots", "top_symbols", "sessions", "customer_messages",
-             "news_messages", "rejects"]
+             "news_messages", "rejects",
+             "name_changes", "name_snapshots", "news_changes"]
     return {n: f"{out_dir.rstrip('/')}/{n}" for n in names}
 
 
@@ -48,15 +55,7 @@ def current_volumes(spark: SparkSession, updates_root: str, up_to_batch: int | N
     Reads the latest snapshot at or before ``up_to_batch`` (when
     ``snapshots_root`` has one) and only the change batches after it, so the
     read does not grow with the number of batches."""
-    snapshots = [b for b in sinks.completed_batches(spark, snapshots_root) if up_to_batch is None
-                 or b <= up_to_batch] if snapshots_root else []
-    base = snapshots[-1] if snapshots else -1
-    log = sinks.read_batches(spark, updates_root).where(F.col("batch") > base)
-    if up_to_batch is not None:
-        log = log.where(F.col("batch") <= up_to_batch)
-    if snapshots:
-        snapshot = spark.read.parquet(sinks.batch_path(snapshots_root, base)).withColumn("batch", F.lit(base))
-        log = log.unionByName(snapshot)
+    log = sinks.state_log(spark, updates_root, VOLUME_SCHEMA, snapshots_root, up_to_batch)
     latest = F.max_by(F.struct("shares", "industry"), F.col("batch"))
     return log.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.shares", "_r.industry")
 
@@ -71,8 +70,7 @@ def _volume_batch(out: dict[str, str], snapshot_every: int):
         # earlier trade of it arrives late, and volumes have one row per symbol.
         volumes = current_volumes(spark, out["volume_updates"], up_to_batch=batch_id,
                                   snapshots_root=out["volume_snapshots"])
-        if batch_id > 0 and batch_id % snapshot_every == 0:
-            sinks.write_batch_once(volumes, out["volume_snapshots"], batch_id)
+        sinks.write_snapshot_if_due(volumes, out["volume_snapshots"], batch_id, snapshot_every)
         sinks.write_batch_once(T.top_symbols(volumes), out["top_symbols"], batch_id)
     return handle
 
@@ -84,7 +82,7 @@ def _reject_batch(out: dict[str, str]):
 
 
 def start_volume_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        max_files_per_trigger: int | None = 1, available_now: bool = True,
                         snapshot_every: int = SNAPSHOT_EVERY):
     """Volumes and maintained top five of changed industries, exactly once."""
     out = outputs(out_dir)
@@ -97,7 +95,7 @@ def start_volume_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def start_reject_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True):
+                        max_files_per_trigger: int | None = 1, available_now: bool = True):
     out = outputs(out_dir)
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = (log.writeStream.foreachBatch(_reject_batch(out))
@@ -117,7 +115,7 @@ def session_stream(trades: DataFrame, gap: str = T.SESSION_GAP, lateness: str =
 
 
 def start_session_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True,
+                         max_files_per_trigger: int | None = 1, available_now: bool = True,
                          lateness: str = "15 minutes"):
     out = outputs(out_dir)
     trades = decode.decode_trades(read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
@@ -128,29 +126,77 @@ def start_session_stream(spark: SparkSession, source: str, out_dir: str, checkpo
     return writer.start()
 
 
-def _message_batch(out: dict[str, str], customer_source: str, news_source: str):
+def _name_batch(out: dict[str, str], snapshot_every: int):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = F.max_by(F.struct("partition", "offset", "deleted", "name"), F.struct(*tables.LOG_ORDER))
+
+        def last_changes(changes: DataFrame) -> DataFrame:
+            return changes.groupBy("customerId").agg(latest.alias("_r")).select("customerId", "_r.*")
+
+        sinks.write_batch_once(last_changes(decode.decode_customer_names(batch)), out["name_changes"], batch_id)
+        sinks.write_snapshot_if_due(last_changes(_name_changes(batch.sparkSession, out, batch_id)),
+                                    out["name_snapshots"], batch_id, snapshot_every)
+    return handle
+
+
+def _name_changes(spark: SparkSession, out: dict[str, str], up_to_batch: int | None = None) -> DataFrame:
+    return sinks.state_log(spark, out["name_changes"], NAME_SCHEMA, out["name_snapshots"], up_to_batch)
+
+
+def _news_batch(out: dict[str, str]):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_once(decode.decode_news(batch), out["news_changes"], batch_id)
+    return handle
+
+
+def start_lookup_streams(spark: SparkSession, customer_source: str, news_source: str, out_dir: str,
+                         checkpoint_dir: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY):
+    """Keep the customer names and the decoded news that messages look up."""
+    out, started = outputs(out_dir), []
+    for name, source, handle in (("names", customer_source, _name_batch(out, snapshot_every)),
+                                 ("news", news_source, _news_batch(out))):
+        writer = (read_log_stream(spark, source).writeStream.foreachBatch(handle)
+                  .option("checkpointLocation", f"{checkpoint_dir}/{name}"))
+        started.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    return started
+
+
+def news_during(sessions: DataFrame, news: DataFrame) -> DataFrame:
+    """The news changes that can be current at the end of one of the sessions.
+
+    Of the changes before the first end, only each industry's last one can.
+    """
+    ends = sessions.agg(F.min("sessionEnd").alias("first"), F.max("sessionEnd").alias("last")).first()
+    last = F.max_by(F.struct(*news.columns), F.struct("timestamp", "offset", "partition"))
+    before = news.where(F.col("timestamp") <= F.lit(ends["first"])).groupBy("industryKey").agg(last.alias("_r"))
+    return before.select("_r.*").unionByName(
+        news.where((F.col("timestamp") > F.lit(ends["first"])) & (F.col("timestamp") <= F.lit(ends["last"]))))
+
+
+def _message_batch(out: dict[str, str]):
     def handle(sessions: DataFrame, batch_id: int) -> None:
         spark = sessions.sparkSession
-        names = tables.latest_customer_names(decode.decode_customer_names(read_log(spark, customer_source)))
-        news = decode.decode_news(read_log(spark, news_source))
+        names = tables.latest_customer_names(_name_changes(spark, out))
+        news = sinks.state_log(spark, out["news_changes"], NEWS_SCHEMA).drop("batch")
         sessions = sessions.persist()
         try:
             sinks.write_batch_once(T.customer_session_messages(sessions, names),
                                    out["customer_messages"], batch_id)
-            sinks.write_batch_once(T.news_session_messages(sessions, news), out["news_messages"], batch_id)
+            sinks.write_batch_once(T.news_session_messages(sessions, news_during(sessions, news)),
+                                   out["news_messages"], batch_id)
         finally:
             sessions.unpersist()
     return handle
 
 
-def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str, customer_source: str,
-                         news_source: str, available_now: bool = True):
-    """Enrich each new batch of final sessions, re-reading both changelogs."""
+def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Enrich each new batch of final sessions from the tables of
+    :func:`start_lookup_streams` as they are then."""
     out = outputs(out_dir)
     schema = "customerId string, symbol string, industry string, sessionStart timestamp, " \
              "sessionEnd timestamp, count bigint"
     sessions = spark.readStream.schema(schema).parquet(out["sessions"])
-    writer = (sessions.writeStream.foreachBatch(_message_batch(out, customer_source, news_source))
+    writer = (sessions.writeStream.foreachBatch(_message_batch(out))
               .option("checkpointLocation", f"{checkpoint_dir}/messages"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -22,6 +22,7 @@ def test_purchase_flow_outputs(spark, sf001):
                         ("employee_audit", purchases.employee_audit),
                         ("correlated_purchases", purchases.correlated_purchases),
                         ("purchase_patterns", purchases.purchase_patterns),
+                        ("reward_balances", purchases.reward_balances),
                         ("running_rewards", purchases.running_rewards)]:
         want = query(spark, sf001)
         assert rows(read(paths[name]), want.columns) == rows(want), name
@@ -43,6 +44,7 @@ def test_trade_flow_outputs(spark, sf001):
     for name, query in [("trade_rejects", trades.trade_rejects),
                         ("share_volume_updates", trades.share_volume_updates),
                         ("trade_sessions", trades.trade_sessions),
+                        ("session_summaries_by_industry", trades.session_summaries_by_industry),
                         ("customer_session_messages", trades.customer_session_messages),
                         ("news_session_messages", trades.news_session_messages)]:
         want = query(spark, sf001)

@@ -75,6 +75,17 @@ def test_trade_records_of_a_symbol_share_a_partition(spark):
     assert back.count() == 40 and all(r.n == 1 for r in per_symbol)
 
 
+def test_several_tasks_write_a_hot_symbol_in_order(spark):
+    rows = [(i, "hot" if i % 3 else f"S{i}", "v") for i in range(600)]
+    out = tempfile.mkdtemp(prefix="hotlog-") + "/log"
+    write_log(spark.createDataFrame(rows, "offset long, key string, value string").repartition(5), out,
+              cluster_by="key", partitions=2, files=8)
+    files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    parts = [[r.offset for r in spark.read.parquet(f"{out}/{f}").where("key = 'hot'").collect()] for f in files]
+    assert sum(map(bool, parts)) >= 3
+    assert [o for part in parts for o in part] == [i for i in range(600) if i % 3]
+
+
 def test_tap_and_rekey_leave_rows_unchanged(spark, capsys):
     from ledgerline.sources.tap import tap
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
