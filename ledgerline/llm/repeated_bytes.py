@@ -28,13 +28,14 @@ from ledgerline.llm.minhash import mix
 from ledgerline.llm.tables import exact_copies, read_documents, stored, whole_groups
 
 LENGTH = 50
-SEED = 16
+SEED = 20
 SPAN = LENGTH - SEED + 1  # seeds in a window
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = 1 << 16
-SHORT_SEED = 16  # bits left out where a false match only costs a closer look
+SEED_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # a false match only costs a closer look, and zeros travel free
+SLOT_BITS = 22
 ROWS_AT_ONCE = 50_000
-DOCUMENTS_AT_ONCE = 1000
+DOCUMENTS_AT_ONCE = 4000
 
 
 def _power_table() -> tuple[np.ndarray, np.ndarray]:
@@ -74,24 +75,32 @@ def minimizers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if width < SPAN:
         least = np.minimum(least[:width - SPAN], least[SPAN - width:])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[first] & ~low, first, np.diff(first, append=len(least))
+    return least[first] & SEED_BITS, first, np.diff(first, append=len(least))
 
 
-def suffix_ranks(data: np.ndarray) -> np.ndarray:
-    """Rank of the ``LENGTH`` bytes from every position on, by prefix doubling.
+def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those ``starts`` whose ``LENGTH`` bytes may occur again, and their ranks in suffix order.
 
-    Equal ranks mean equal bytes. The data is taken to go on with zeros.
+    Equal ranks mean equal bytes. A count of hashes first leaves out nearly all
+    suffixes that no other one equals.
     """
-    padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)])
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data) + LENGTH - 8]
-    ranks = np.unique(np.ascontiguousarray(words).view(">u8").ravel(), return_inverse=True)[1]
-    depth = 8
-    while depth < LENGTH:
-        step = min(depth, LENGTH - depth)
-        ranks = ranks.astype(np.int64)
-        ranks = np.unique(ranks[:-step] * len(padded) + ranks[step:], return_inverse=True)[1]
-        depth += step
-    return ranks[:len(data)]
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    places = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    keys = [np.ascontiguousarray(words[starts + at]).view(">u8").ravel().astype(np.uint64) for at in places]
+    hashes = keys[0]
+    for key in keys[1:]:
+        hashes = hashes * np.uint64(_BASE) + key
+    slots = (mix(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    again = np.bincount(slots, minlength=1 << SLOT_BITS)[slots] > 1
+    keys = [key[again] for key in keys]
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        ordered = key[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(new)
+    return np.flatnonzero(again), ranks
 
 
 def earlier_factors(ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -106,7 +115,7 @@ def earlier_factors(ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def spread_keys(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Evenly spread keys for rows that need no group any more."""
-    return mix(doc_ids.astype(np.uint64) * np.uint64(_BASE) + places.astype(np.uint64)).view(np.int64)
+    return (mix(doc_ids.astype(np.uint64) * np.uint64(_BASE) + places.astype(np.uint64)) & SEED_BITS).view(np.int64)
 
 
 def _shared_seeds(docs: DataFrame) -> DataFrame:
@@ -121,13 +130,13 @@ def _shared_seeds(docs: DataFrame) -> DataFrame:
             for at in range(0, len(frame), DOCUMENTS_AT_ONCE):
                 part = frame.iloc[at:at + DOCUMENTS_AT_ONCE]
                 found = [minimizers(np.frombuffer(text, np.uint8)) for text in part["text"]]
-                seed = (np.concatenate([f[0] for f in found]) >> np.uint64(SHORT_SEED)).view(np.int64)
+                seed = np.concatenate([f[0] for f in found]).view(np.int64)
                 doc = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
                 first = np.concatenate([f[1] for f in found]).astype(np.int32)
                 order = np.argsort(seed, kind="stable")
                 new, settled = np.zeros((2, len(seed)), bool)
                 new[order], settled[order] = _in_several(seed[order], doc[order])
-                yield pd.DataFrame({"seed": np.where(settled & ~new, spread_keys(doc, first) >> SHORT_SEED, seed),
+                yield pd.DataFrame({"seed": np.where(settled & ~new, spread_keys(doc, first), seed),
                                     "doc_id": doc, "first": first, "settled": settled})
 
     def shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +217,9 @@ def _repeats(docs: DataFrame, shared: DataFrame) -> DataFrame:
             offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             window = offset <= sizes[row] - LENGTH
             row, offset = row[window], offset[window]
-            found = earlier_factors(suffix_ranks(data)[window], group["doc_id"].to_numpy()[row])
+            again, ranks = suffix_ranks(data, np.flatnonzero(window))
+            row, offset = row[again], offset[again]
+            found = earlier_factors(ranks, group["doc_id"].to_numpy()[row])
             row, offset = row[found], offset[found]
             if not len(row):
                 continue

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -49,12 +50,15 @@ def test_every_repeated_string_goes_and_nothing_else(spark, monkeypatch):
 
 
 def test_suffix_ranks_order_suffixes():
-    data = np.frombuffer(bytes(random.Random(1).choices(b"ab", k=3000)), np.uint8)
-    ranks = repeats.suffix_ranks(data)
-    text = data.tobytes() + b"\0" * 50
-    order = sorted(range(len(data)), key=lambda i: text[i:i + 50])
-    assert all(ranks[a] < ranks[b] or text[a:a + 50] == text[b:b + 50] and ranks[a] == ranks[b]
-               for a, b in zip(order, order[1:]))
+    text = bytes(random.Random(1).choices(b"ab", k=3000)) + 4 * bytes(range(97, 107)) * 6
+    data, starts = np.frombuffer(text, np.uint8), np.arange(0, len(text) - repeats.LENGTH + 1)
+    again, ranks = repeats.suffix_ranks(data, starts)
+    suffixes = [text[i:i + repeats.LENGTH] for i in starts]
+    number = {suffix: i for i, suffix in enumerate(sorted({suffixes[i] for i in again}))}
+    assert [number[suffixes[i]] for i in again] == ranks.tolist()
+    counts = Counter(suffixes)
+    assert {i for i in starts if counts[suffixes[i]] > 1} <= set(again.tolist())
+    assert len(again) < len(starts)
 
 
 def test_seed_hashes_do_not_depend_on_the_place():
