@@ -76,8 +76,13 @@ def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_symbols_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each industry's top five after every trade."""
-    return T.top_symbols_updates(_trades(spark, data_dir))
+    """Each industry's top five after every trade.
+
+    The decoded trades are stored first, since the ranking passes over them
+    several times."""
+    path = new_work_dir(spark, "trades")
+    _trades(spark, data_dir).write.parquet(path)
+    return T.top_symbols_updates(spark.read.parquet(path))
 
 
 def top_symbols_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
