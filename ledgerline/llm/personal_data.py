@@ -3,7 +3,8 @@
 Mail addresses, network addresses, card and phone numbers follow fixed
 patterns. They are also the seeds of a bootstrap: the words around them form
 lexical patterns, patterns and values form a graph, and scores pass between
-the two sides. A value no fixed pattern knows is reported as ``id`` when the
+the two sides. A pattern counts every word it surrounds anywhere, so common
+words are no evidence. A value no fixed pattern knows is reported as ``id`` when the
 patterns around it are reliable, wherever in the corpus it stands.
 """
 
@@ -13,10 +14,13 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.minhash import WORDS_KEPT, mix
 from ledgerline.llm.tables import read_documents, stored
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -35,6 +39,7 @@ MIN_DIGITS = 4
 ROUNDS = 3
 MIN_SEEDS = 3  # distinct seeds that a pattern needs
 CONFIDENCE = 0.8
+SLOT_BITS = 23  # of the table that tells which patterns to count
 
 
 def passes_luhn(digits: str) -> bool:
@@ -99,6 +104,52 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return patterns + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+class WordParts(dict):
+    """Rows of a table with the hashes of a word, of what precedes its first letter or digit and what follows its last."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros((1024, 3), np.uint64)
+
+    def __missing__(self, word: str) -> int:
+        if len(self) == len(self.hashes):
+            self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)])
+        start, end = 0, len(word)
+        while start < end and not (word[start].isalnum() or word[start] in "_-"):
+            start += 1
+        while end > start and not (word[end - 1].isalnum() or word[end - 1] in "_-"):
+            end -= 1
+        parts = (word, word[:start], word[end:]) if start < end else (word, "", "")
+        self[word] = row = len(self)
+        self.hashes[row] = [xxhash.xxh64_intdigest(part) if part else 0 for part in parts]
+        return row
+
+
+def _keys(first: np.ndarray, second: np.ndarray, between: bool) -> np.ndarray:
+    return mix(mix(first + np.uint64(between)) + second)
+
+
+def pattern_key(pattern: str) -> int:
+    """The number under which ``surroundings`` has a pattern."""
+    first, second, third = pattern.split(" ")
+    between = third != "_"
+    words = [np.array([xxhash.xxh64_intdigest(word)], np.uint64) for word in (first, third if between else second)]
+    return int(_keys(*words, between).view(np.int64)[0])
+
+
+def surroundings(text: str, parts: WordParts) -> np.ndarray:
+    """Numbers of the patterns around every word of a text, as in ``contexts``."""
+    words = text.lower().split()
+    if len(parts) > WORDS_KEPT:
+        parts.clear()
+    rows = np.fromiter(map(parts.__getitem__, words), np.int64, len(words))
+    whole, lead, trail = parts.hashes[rows].T
+    before = np.concatenate([np.zeros(2, np.uint64), whole])
+    near = np.where(lead > 0, lead, before[1:-1])
+    far = np.where(lead > 0, before[1:-1], before[:-2])
+    after = np.where(trail > 0, trail, np.concatenate([whole[1:], np.zeros(1, np.uint64)])[:len(whole)])
+    return np.concatenate([_keys(far, near, False)[far > 0], _keys(near, after, True)[(near > 0) & (after > 0)]]).view(np.int64)
+
+
 _SPAN = "struct<start: long, end: long, kind: int>"
 _MENTION = "struct<start: long, end: long, value: string, seed: boolean, patterns: array<string>>"
 
@@ -126,34 +177,69 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def reliable_values(scanned: DataFrame) -> DataFrame:
+def pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, total): how often each pattern surrounds any word in the texts.
+
+    A table of fixed size tells the workers which patterns may be asked for;
+    they add up each batch before its counts are shuffled.
+    """
+    @F.pandas_udf("long")
+    def key(patterns: pd.Series) -> pd.Series:
+        return patterns.map(pattern_key).astype("int64")
+
+    keyed = stored(patterns.select("pattern", key("pattern").alias("key")), "pattern-keys")
+    slots = keyed.select(F.shiftrightunsigned("key", 64 - SLOT_BITS).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    wanted = np.zeros(1 << SLOT_BITS, bool)
+    wanted[slots.to_numpy(np.int64)] = True
+    packed = np.packbits(wanted)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked, parts = np.unpackbits(packed).view(bool), WordParts()
+        for frame in frames:
+            found = [np.zeros(0, np.int64)]
+            for text in frame["text"]:
+                keys = surroundings(text, parts)
+                found.append(keys[asked[keys.view(np.uint64) >> np.uint64(64 - SLOT_BITS)]])
+            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"key": keys, "n": counts})
+
+    counts = (docs.where("text is not null").select("text").mapInPandas(count, "key long, n long")
+              .groupBy("key").agg(F.sum("n").alias("total")))
+    return keyed.join(counts, "key").select("pattern", "total")
+
+
+def reliable_values(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     """(value) of the identifiers that reliable patterns surround, seeds left out.
 
-    A pattern's confidence is the score of the values it surrounds, one more
-    value counted as wrong; a value's score is the chance that at least one of
-    its patterns is right. Seeds keep score one.
+    A pattern's confidence is the score of the values it surrounds, out of all
+    words it surrounds in ``docs`` and one more counted as wrong; a value's score
+    is the chance that at least one of its patterns is right. Seeds keep score one.
     """
     edges = stored(scanned.select(F.inline("mentions")).select("value", "seed", F.explode("patterns").alias("pattern"))
-                   .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
+                   .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n")), "pattern-graph")
     # Only patterns that enough seeds share can ever become reliable.
     useful = stored(edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds"))
                     .where(F.col("seeds") >= MIN_SEEDS), "useful-patterns")
     edges = stored(edges.join(useful, "pattern", "left_semi"), "pattern-graph")
+    totals = stored(pattern_counts(docs, useful), "pattern-counts")
     values = None
     for _ in range(ROUNDS):
         scored = edges if values is None else edges.join(values, "value", "left")
         score = F.when(F.col("seed"), 1.0).otherwise(F.lit(0.0) if values is None else F.coalesce("score", F.lit(0.0)))
-        patterns = stored(scored.groupBy("pattern").agg((F.sum(score) / (F.count("*") + 1)).alias("confidence")),
-                          "pattern-scores")
+        sums = scored.groupBy("pattern").agg(F.sum(score * F.col("n")).alias("right"), F.sum("n").alias("numbers"))
+        # A span of several words may be counted under other patterns, so the numbers are the least total.
+        every = F.greatest("numbers", F.coalesce("total", F.lit(0)))
+        patterns = stored(sums.join(totals, "pattern", "left").select(
+            "pattern", (F.col("right") / (every + 1)).alias("confidence")), "pattern-scores")
         values = stored(edges.where("not seed").join(patterns, "pattern").groupBy("value").agg(
             (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("score")), "value-scores")
     return values.where(F.col("score") >= CONFIDENCE).select("value")
 
 
-def learnt_spans(scanned: DataFrame) -> DataFrame:
+def learnt_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, learnt) with the learnt spans of each text that has some."""
     mentions = scanned.select("doc_id", "text_hash", F.inline("mentions")).where("not seed")
-    found = mentions.join(reliable_values(scanned), "value", "left_semi")
+    found = mentions.join(reliable_values(scanned, docs), "value", "left_semi")
     span = F.struct("start", "end", F.lit(KINDS.index("id")).alias("kind"))
     return stored(found.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("learnt")), "learnt-spans")
 
@@ -166,7 +252,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     order of start and kind. Rows without text or findings have empty lists.
     """
     scanned = stored(scan(docs), "personal-data")
-    learnt = learnt_spans(scanned).withColumnsRenamed({"doc_id": "learnt_id", "text_hash": "learnt_hash"})
+    learnt = learnt_spans(scanned, docs).withColumnsRenamed({"doc_id": "learnt_id", "text_hash": "learnt_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("learnt_id")) & (F.col("text_hash") == F.col("learnt_hash"))
     every = F.concat("fixed", F.coalesce("learnt", F.array().cast(f"array<{_SPAN}>")))
     in_order = F.expr("""array_sort(spans, (a, b) -> CASE
@@ -196,7 +282,7 @@ def redact(docs: DataFrame) -> DataFrame:
     and the whole overlap goes. A column ``n_chars`` follows the new text.
     """
     scanned = stored(scan(docs), "personal-data")
-    learnt = learnt_spans(scanned).select(F.col("doc_id").alias("_learnt_id"), F.col("text_hash").alias("_learnt_hash"),
+    learnt = learnt_spans(scanned, docs).select(F.col("doc_id").alias("_learnt_id"), F.col("text_hash").alias("_learnt_hash"),
                                           F.to_json("learnt").alias("_learnt"))
     same = docs["doc_id"].eqNullSafe(F.col("_learnt_id")) & (text_hash(docs["text"]) == F.col("_learnt_hash"))
 

@@ -70,6 +70,22 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert masked[first].n_chars == len(masked[first].text)
 
 
+def test_surroundings_hold_the_contexts_of_every_word():
+    text = 'Pay (12345) now, from "KX-99" to 77001. The end'
+    found = set(pii.surroundings(text, pii.WordParts()).tolist())
+    for m in re.finditer(r"[\w-]+", text):
+        assert {pii.pattern_key(p) for p in pii.contexts(text, *m.span())} <= found
+
+
+def test_numbers_after_common_words_stay_in_a_larger_corpus(spark):
+    cards = [c for n in range(300) if luhn(c := f"45391488034{n:05d}")]
+    for size in (1, 8):
+        texts = [f"some part of the {card} was seen" for card in cards[:3 * size]]
+        texts += [f"some part of the w{n} was seen" for n in range(100 * size)] + ["one of the 4539148803436460 was lost"]
+        found = {r.doc_id: r.spans for r in pii.personal_data_report(documents(spark, texts)).collect()}
+        assert found[len(texts) - 1] == ""
+
+
 def test_odd_rows(spark):
     assert pii.personal_data_report(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a@b.cc 1.2.3.4", None, None, 1)] * 2 + [(1, None, None, None, None), (None, "x@y.zz", None, None, 2)]
