@@ -16,10 +16,13 @@ from ledgerline.llm.tables import read_documents, stored
 
 
 def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set each document's language from its text; documents without any words go."""
+    """Set each document's language from its text; documents without any letters go.
+
+    Where no language could be learnt or told, ``lang`` is ``language.UNKNOWN``.
+    """
     model = language.train(docs)
     found = docs.withColumn("_found", language.language_of(F.col("text"), model, spark))
-    return (found.where(F.col("_found.lang_pred") != language.UNKNOWN)
+    return (found.where(F.col("text").rlike(r"\p{L}"))
             .withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns))
 
 

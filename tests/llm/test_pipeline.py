@@ -6,7 +6,7 @@ import tiktoken
 import pytest
 
 import corpus_pipeline
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, language
 from tests.llm.builders import SCHEMA, prose
 
 ENGLISH = "the thing of and with that "
@@ -43,4 +43,6 @@ def test_stages_keep_the_columns_and_take_odd_rows(spark, tables):
             assert found.columns == docs.columns
             found.collect()
         assert stage is not corpus_pipeline.STAGES[-1][1]
+        kept = corpus_pipeline.label_languages(spark, docs, folder).collect()
+        assert [(r.doc_id, r.text, r.lang) for r in kept] == [(1, "a b c", language.UNKNOWN)] * (2 if docs.count() else 0)
         assert corpus_pipeline.encode_tokens(spark, docs, folder).count() == docs.count()
