@@ -26,7 +26,7 @@ def test_search_equals_plain_bm25():
     for seed in range(40):
         query = prose(seed, 30).split() + split[seed][:len(split[seed]) * (seed % 5) // 4]
         terms = np.unique([index.terms[w] for w in query])
-        found = dict(index.search(terms[terms > 0], 0.3))
+        found = {index.ids[place]: value for place, value in index.search(terms[terms > 0], 0.3)}
         plain = {i: score(query, words) / score(words, words) for i, words in enumerate(split)}
         assert set(found) == {i for i, s in plain.items() if s >= 0.3}
         assert all(abs(found[i] - plain[i]) < 1e-9 for i in found)
