@@ -73,30 +73,30 @@ def tagged_json(text: Column) -> Column:
     """VARIANT of an array: the text's value, then a tag made from the text.
 
     The parser ignores whatever follows a complete value. The text therefore
-    holds exactly one value only if the tag comes second.
+    holds exactly one value only if the tag comes second; see :func:`is_whole`.
     """
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _tag(text), F.lit('"]')))
 
 
-def untagged(tagged: Column, text: Column) -> Column:
-    """The value in a :func:`tagged_json` array; null unless it is the whole text."""
-    return F.when(F.try_variant_get(tagged, "$[1]", "string") == _tag(text),
-                  F.try_variant_get(tagged, "$[0]", "variant"))
+def is_whole(tagged: Column, text: Column) -> Column:
+    """Whether a :func:`tagged_json` array holds the whole text; not true for broken JSON."""
+    return F.try_variant_get(tagged, "$[1]", "string") == _tag(text)
 
 
 def parse_json(text: Column) -> Column:
     """Parse text into a VARIANT; null for null or malformed text, and for
     text that goes on after its first value."""
-    return untagged(tagged_json(text), text)
+    tagged = tagged_json(text)
+    return F.when(is_whole(tagged, text), F.try_variant_get(tagged, "$[0]", "variant"))
 
 
-def object_fields(variant: Column, names: list[str]) -> Column:
-    """One pass over a JSON object: a struct with a VARIANT per named field
-    (SQL null when the field is absent). Null when the value is not an
-    object. Reading all fields at once is much cheaper than one path lookup
-    per field."""
+def object_fields(tagged: Column, names: list[str]) -> Column:
+    """One pass over the JSON object in a :func:`tagged_json` array: a struct
+    with a VARIANT per named field (SQL null when the field is absent). Null
+    when the value is not an object. Reading all fields at once is much
+    cheaper than one path lookup per field."""
     shape = "struct<" + ",".join(f"`{n}`: variant" for n in names) + ">"
-    return F.try_variant_get(variant, "$", shape)
+    return F.try_variant_get(tagged, "$[0]", shape)
 
 
 def json_kind(variant: Column, path: str | None = None) -> Column:

@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import json_fields as J
 
-_VARIANT = "_payload"
-
-
+_WHOLE = "_whole"
 _FIELDS = "_fields"
 
 
 def _with_fields(df: DataFrame, raw: str, fields: list[J.Field]) -> DataFrame:
     """Parse ``raw`` once, split the object into per-field variants and
     project each field's kind and typed value."""
+    tagged = F.col("_tagged")
     parsed = (df.withColumn("_tagged", J.tagged_json(F.col(raw)))
-              .withColumn(_VARIANT, J.untagged(F.col("_tagged"), F.col(raw))).drop("_tagged")
-              .withColumn(_FIELDS, J.object_fields(F.col(_VARIANT), [f.name for f in fields])))
+              .withColumns({_WHOLE: F.coalesce(J.is_whole(tagged, F.col(raw)), F.lit(False)),
+                            _FIELDS: J.object_fields(tagged, [f.name for f in fields])}).drop("_tagged"))
     return _with_kinds(parsed, fields)
 
 
@@ -65,21 +64,28 @@ def _with_kinds(parsed: DataFrame, fields: list[J.Field]) -> DataFrame:
 
 def _payload_reason(raw: Column, field_problem: Column, null_reason: str = "null value") -> Column:
     return (F.when(raw.isNull(), F.lit(null_reason))
-            .when(F.col(_VARIANT).isNull(), F.lit("broken JSON"))
+            .when(~F.col(_WHOLE), F.lit("broken JSON"))
             .when(F.col(_FIELDS).isNull(), F.lit("not a JSON object"))
             .otherwise(field_problem))
 
 
-def _key_fields(key: Column) -> list[Column]:
-    """customerId and date of a purchase key, each null unless well-formed."""
-    parts = J.object_fields(J.parse_json(key), [f.name for f in schemas.PURCHASE_KEY])
-    out = []
-    for field, alias in zip(schemas.PURCHASE_KEY, ["keyCustomerId", "keyDate"]):
-        field_variant = parts[field.name]
-        value = J.field_value(field_variant, field)
-        problem = J.field_problem(J.json_kind(field_variant), value, field)
-        out.append(F.when(problem.isNull(), value).alias(alias))
-    return out
+def _with_key_fields(log: DataFrame) -> DataFrame:
+    """Add customerId and date of the purchase key, each null unless well-formed.
+
+    The steps are projections of their own, so that a key is parsed once."""
+    tagged = F.col("_tagged_key")
+    parts = J.object_fields(tagged, [f.name for f in schemas.PURCHASE_KEY])
+    parsed = log.withColumn("_tagged_key", J.tagged_json(F.col("key"))).withColumn(
+        "_key", F.when(J.is_whole(tagged, F.col("key")), parts)).drop("_tagged_key")
+    read = parsed.withColumns({
+        f"{part}_{field.name}": made for field in schemas.PURCHASE_KEY
+        for part, made in (("_kind", J.json_kind(F.col("_key")[field.name])),
+                           ("_value", J.field_value(F.col("_key")[field.name], field)))})
+    values, problems = zip(*[(F.col(f"_value_{f.name}"), J.field_problem(
+        F.col(f"_kind_{f.name}"), F.col(f"_value_{f.name}"), f)) for f in schemas.PURCHASE_KEY])
+    return read.select("partition", "offset", "timestamp", "key", "value", *[
+        F.when(problem.isNull(), value).alias(alias)
+        for value, problem, alias in zip(values, problems, ["keyCustomerId", "keyDate"])])
 
 
 # ---------------------------------------------------------------- purchases
@@ -91,11 +97,11 @@ REJECT_ROW = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
 def check_purchases(log: DataFrame) -> DataFrame:
     """Every purchase log row with its typed key and payload and a reason."""
-    parsed = _with_fields(log, "value", schemas.PURCHASE)
+    parsed = _with_fields(_with_key_fields(log), "value", schemas.PURCHASE)
     values, problem = _checked_fields(schemas.PURCHASE)
     return parsed.select(
         "partition", "offset", "timestamp", "key", "value",
-        *_key_fields(F.col("key")),
+        "keyCustomerId", "keyDate",
         *values,
         _payload_reason(F.col("value"), problem).alias("reason"),
     )

@@ -44,9 +44,8 @@ def masked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Masked purchases of the flagged employee id."""
-    return P.employee_purchases(_masked(spark, data_dir)).select(
-        "partition", "offset", *P.schemas.PURCHASE_COLUMNS)
+    """Masked purchases of the flagged employee id, with all their columns."""
+    return P.masked_columns(P.employee_purchases(_masked(spark, data_dir)))
 
 
 def employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,7 +176,7 @@ PURCHASE_REJECTS_SQL = f"""SELECT partition, "offset", "timestamp", key, value,
   FROM ({CHECKED_PURCHASES}) c WHERE reason IS NOT NULL"""
 MASKED_PURCHASES_SQL = f"WITH {MASKED_CTE} SELECT {_MASKED_COLS} FROM masked"
 EMPLOYEE_PURCHASES_SQL = f"""WITH {MASKED_CTE}
-  SELECT partition, "offset", {_P} FROM masked WHERE employeeId = '0000'"""
+  SELECT {_MASKED_COLS} FROM masked WHERE employeeId = '0000'"""
 EMPLOYEE_AUDIT_SQL = f"""WITH {MASKED_CTE},
   ranked AS (SELECT date, employeeId, item,
                     row_number() OVER (PARTITION BY date ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
