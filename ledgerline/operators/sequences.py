@@ -70,6 +70,18 @@ def fill_forward(df: DataFrame, by: list[str], order: list[str], value: str,
             .drop(_CHUNK, "_seed"))
 
 
+def highest_before(df: DataFrame, by: list[str], order: list[str], value: str, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the key's earlier rows in
+    ``order``, this one left out (null for the first)."""
+    staged = df.withColumn(_CHUNK, chunk)
+    summary = staged.groupBy(*by, _CHUNK).agg(F.max(value).alias("_highest"))
+    before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    seed = summary.select(*by, _CHUNK, F.max("_highest").over(before).alias("_seed"))
+    within = Window.partitionBy(*by, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (_join_seed(staged, seed, by)
+            .withColumn(out, F.greatest("_seed", F.max(value).over(within))).drop(_CHUNK, "_seed"))
+
+
 def offset_chunk(offset: Column, width: int = 1 << 20) -> Column:
     """Chunk index of a log offset: consecutive ranges of ``width`` offsets."""
     return times.floor_div(offset, width)

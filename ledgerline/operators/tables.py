@@ -9,7 +9,7 @@ a key with one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_ORDER = ["offset", "partition"]
@@ -35,3 +35,22 @@ def latest_news_by_industry(news: DataFrame) -> DataFrame:
 def latest_customer_names(customers: DataFrame) -> DataFrame:
     """Current name per customer from decoded customer changes."""
     return latest_by_key(customers, "customerId", ["name"])
+
+
+def compact_changelog(changes: DataFrame, key: str, since: Column) -> DataFrame:
+    """The changes that lookups at or after ``since`` can still need.
+
+    Per key these are all changes from then on, the one current at that moment
+    (latest by time, then offset, then partition) and the last in log order,
+    which decides the key's latest value. Each record stays once. Older changes
+    are reduced by partial aggregation, so a key with a long history is never
+    gathered.
+    """
+    row = F.struct(*changes.columns)
+    older = F.col("timestamp") < since
+    recent = changes.where(~older).dropDuplicates(["partition", "offset"])
+    current = F.max_by(F.when(older, row), F.when(older, F.struct("timestamp", "offset", "partition")))
+    last = F.max_by(row, F.struct("offset", "partition"))
+    kept = (changes.groupBy(key).agg(current.alias("current"), last.alias("last"))
+            .select(F.array_distinct(F.filter(F.array("current", "last"), lambda r: r["timestamp"] < since)).alias("kept")))
+    return recent.unionByName(kept.select(F.inline("kept")))

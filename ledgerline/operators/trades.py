@@ -7,7 +7,7 @@ time is its record timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import times
@@ -215,3 +215,43 @@ def enriched_trade_sessions(sessions: DataFrame, names: DataFrame, news: DataFra
         "customerId", "symbol", "industry", "sessionStart", "sessionEnd", "count",
         "customerName", "newsIndustry", "news")
 
+
+def price_bars(trades: DataFrame, bar: str = "1 hour") -> DataFrame:
+    """Opening, highest, lowest and closing price, volume and average price per symbol and bar.
+
+    A trade counts in the bar of its event time, however late it arrived. One
+    partially aggregated group-by makes the bars. The previous close is then
+    carried over bars without trades, so only the bars are sorted by symbol.
+    """
+    when = F.struct("eventTime", "offset", "partition")
+    paid = F.sum(F.col("price") * F.col("shares"))
+    bars = trades.groupBy("symbol", F.window("eventTime", bar)["start"].alias("barStart")).agg(
+        F.min_by("price", when).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", when).alias("close"), F.count("*").alias("trades"),
+        F.sum(F.col("shares").cast("bigint")).alias("shares"), paid.cast("double").alias("_paid"))
+    before = Window.partitionBy("symbol").orderBy("barStart")
+    return bars.select("symbol", "barStart", "open", "high", "low", "close", F.lag("close").over(before).alias("previousClose"),
+                       "trades", "shares", F.when(F.col("shares") != 0, F.col("_paid") / F.col("shares")).alias("averagePrice"))
+
+
+def customer_portfolios(trades: DataFrame, names: DataFrame) -> DataFrame:
+    """What each customer holds in each symbol, what it cost and what it is worth at the latest price.
+
+    A position is negative if more was sold than bought, since holdings before
+    the log are unknown. Amounts are exact.
+    """
+    def total(value: Column, bought: bool) -> Column:
+        return F.sum(F.when(F.col("purchase") == bought, value).otherwise(0))
+
+    shares, amount = F.col("shares").cast("bigint"), F.col("price") * F.col("shares")
+    held = trades.groupBy("customerId", "symbol").agg(
+        total(shares, True).alias("bought"), total(shares, False).alias("sold"),
+        (total(amount, True) - total(amount, False)).cast("decimal(38,4)").alias("netPaid"))
+    latest = trades.groupBy("symbol").agg(
+        F.max_by("price", F.struct("eventTime", "offset", "partition")).alias("lastPrice"))
+    position = F.col("bought") - F.col("sold")
+    valued = (held.join(latest, "symbol").withColumn("position", position)
+              .withColumn("marketValue", (F.col("position") * F.col("lastPrice")).cast("decimal(38,4)")))
+    return with_customer_names(valued, names).select(
+        "customerId", "symbol", "customerName", "bought", "sold", "position", "netPaid", "lastPrice", "marketValue",
+        (F.col("marketValue") - F.col("netPaid")).cast("decimal(38,4)").alias("gain"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import decode, encode, layout, purchases as P
+from ledgerline.operators import baskets, decode, encode, layout, purchases as P
 from ledgerline.session import new_work_dir
 from ledgerline.sources.logs import read_log, table_path
 
@@ -91,6 +91,11 @@ def purchase_event_time(spark: SparkSession, data_dir: str, zone: str = "UTC") -
     return P.purchase_event_time(decode.decode_purchases(purchase_log(spark, data_dir)), zone)
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items most often bought with each item."""
+    return baskets.bought_together(decode.decode_purchases(purchase_log(spark, data_dir)))
+
+
 def write_purchases_by_customer(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the purchase log split into eight customer buckets, each ordered
     by customer and arrival."""

@@ -312,6 +312,76 @@ ROUTE_BEER_SALES_SQL = f"""WITH {BEER_REPAIRED_CTE}
          numberCases, beeType
   FROM repaired WHERE reason IS NULL AND eventTime IS NOT NULL"""
 
+
+# The log from the newest position at a given moment on; it hides the whole log from what follows.
+_BEER_FROM_LATEST_CTE = """
+  starts AS (SELECT partition, max("offset") AS start FROM main.beer_log
+             WHERE "timestamp" >= TIMESTAMPTZ '1970-01-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-18 00:00:00+00'
+             GROUP BY partition),
+  newer AS (SELECT l.* FROM main.beer_log l LEFT JOIN starts s USING (partition) WHERE start IS NULL OR "offset" > start)"""
+BEER_SALES_FROM_LATEST_SQL = ROUTE_BEER_SALES_SQL.replace("FROM beer_log", "FROM newer").replace(
+    "WITH", f"WITH {_BEER_FROM_LATEST_CTE},", 1)
+
+BOUGHT_TOGETHER_SQL = f"""WITH {DECODED_PURCHASES_CTE},
+  held AS (SELECT DISTINCT customerId, storeId, CAST(date AS DATE) AS day, item FROM decoded),
+  pairs AS (SELECT a.item, b.item AS companion, count(*) AS together
+            FROM held a JOIN held b USING (customerId, storeId, day) WHERE a.item <> b.item GROUP BY ALL),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY together DESC, companion) AS rank FROM pairs)
+  SELECT item, rank, companion, together, (SELECT count(*) FROM held h WHERE h.item = r.item) AS baskets
+  FROM ranked r WHERE rank <= 5"""
+TRADE_PRICE_BARS_SQL = f"""WITH {TRADES_CTE},
+  placed AS (SELECT *, date_trunc('hour', eventTime) AS barStart FROM trades),
+  bars AS (SELECT symbol, barStart, arg_min(price, (eventTime, "offset", partition)) AS open, max(price) AS high,
+                  min(price) AS low, arg_max(price, (eventTime, "offset", partition)) AS close, count(*) AS trades,
+                  sum(shares) AS shares, sum(CAST(price AS DECIMAL(28,4)) * shares) AS paid
+           FROM placed GROUP BY symbol, barStart)
+  SELECT symbol, barStart, open, high, low, close, lag(close) OVER (PARTITION BY symbol ORDER BY barStart) AS previousClose,
+         trades, shares, CASE WHEN shares <> 0 THEN CAST(CAST(paid AS VARCHAR) AS DOUBLE) / shares END AS averagePrice
+  FROM bars"""
+CUSTOMER_PORTFOLIOS_SQL = f"""WITH {TRADES_CTE}, {NAMES_CTE},
+  priced AS (SELECT symbol, arg_max(price, (eventTime, "offset", partition)) AS lastPrice FROM trades GROUP BY symbol),
+  held AS (SELECT customerId, symbol, sum(CASE WHEN purchase THEN shares ELSE 0 END) AS bought,
+                  sum(CASE WHEN purchase THEN 0 ELSE shares END) AS sold,
+                  sum(CASE WHEN purchase THEN 1 ELSE -1 END * CAST(price AS DECIMAL(28,4)) * shares) AS netPaid
+           FROM trades GROUP BY customerId, symbol)
+  SELECT h.customerId, h.symbol, n.name AS customerName, bought, sold, bought - sold AS position, netPaid, lastPrice,
+         (bought - sold) * CAST(lastPrice AS DECIMAL(28,4)) AS marketValue,
+         (bought - sold) * CAST(lastPrice AS DECIMAL(28,4)) - netPaid AS gain
+  FROM held h JOIN priced USING (symbol) LEFT JOIN names n ON n.customerId = h.customerId"""
+
+_CHECKED_LOGS = {"purchase_log": CHECKED_PURCHASES, "trade_log": CHECKED_TRADES, "beer_log": CHECKED_BEER,
+                 "news_log": _checked_log("news_log", schemas.FINANCIAL_NEWS),
+                 "customer_log": "SELECT *, CASE WHEN value IS NULL THEN 'null value' END AS reason FROM customer_log"}
+_HEALTH_CTE = " UNION ALL ".join(
+    f"""SELECT '{log}' AS log, partition, "offset", "timestamp", key, value, reason IS NULL AS accepted,
+        value IS NULL AND {log in ('news_log', 'customer_log')} AS deleted FROM ({checked}) c"""
+    for log, checked in _CHECKED_LOGS.items())
+LOG_HEALTH_REPORT_SQL = f"""WITH records AS ({_HEALTH_CTE}),
+  marked AS (SELECT *, "offset" > min("offset") OVER (PARTITION BY log, partition, key, value) AS repeated,
+                    CASE WHEN "timestamp" >= TIMESTAMPTZ '1970-01-01 00:00:00+00' THEN epoch_us("timestamp") END AS us
+             FROM records),
+  timed AS (SELECT *, max(us) OVER (PARTITION BY log, partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - us AS late FROM marked)
+  SELECT log, partition, count(*) AS records, count(*) FILTER (accepted) AS accepted, count(*) FILTER (deleted) AS deletions,
+         count(*) FILTER (NOT accepted AND NOT deleted) AS rejected, count(*) FILTER (repeated) AS repeats,
+         max("offset") AS lastOffset, greatest(coalesce(max(late), 0), 0) // 1000 AS maxLateness
+  FROM timed GROUP BY log, partition"""
+RECORDS_WITHOUT_RETRIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{log}' AS log, partition, "offset", "timestamp", key, value
+  FROM (SELECT *, min("offset") OVER (PARTITION BY partition, key, value ORDER BY "timestamp"
+                  RANGE BETWEEN INTERVAL 2 MINUTE PRECEDING AND INTERVAL 2 MINUTE FOLLOWING) AS first FROM {log}) q
+  WHERE "offset" = first""" for log in ("purchase_log", "trade_log"))
+_COMPACTED = """SELECT DISTINCT '{log}' AS log, partition, "offset", "timestamp", key, value
+  FROM (SELECT *, "timestamp" < TIMESTAMPTZ '2024-03-18 00:00:00+00' AS older,
+               row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS latest,
+               row_number() OVER (PARTITION BY key, "timestamp" < TIMESTAMPTZ '2024-03-18 00:00:00+00'
+                                  ORDER BY "timestamp" DESC, "offset" DESC, partition DESC) AS newest
+        FROM ({changes}) c) q WHERE NOT older OR latest = 1 OR newest = 1"""
+COMPACT_CHANGELOGS_SQL = " UNION ALL ".join([
+    _COMPACTED.format(log="news_log", changes=f"""SELECT partition, "offset", "timestamp", key, value
+      FROM ({_CHECKED_LOGS['news_log']}) n WHERE reason IS NULL OR value IS NULL"""),
+    _COMPACTED.format(log="customer_log", changes="SELECT * FROM customer_log")])
+
 DECODE_ORDER_REQUESTS_SQL = f"WITH {ORDERS_CTE} SELECT received_at, customerId, items FROM requests"
 ORDER_EVENTS_SQL = f"""WITH {ORDERS_CTE}
   SELECT received_at, '1' AS id, array_to_string(list_transform(items, lambda x: CAST(x AS VARCHAR)), '') AS value
@@ -355,6 +425,13 @@ ALL: dict[str, str] = {
     "customer_session_messages": CUSTOMER_SESSION_MESSAGES_SQL,
     "news_session_messages": NEWS_SESSION_MESSAGES_SQL,
     "enriched_trade_sessions": ENRICHED_TRADE_SESSIONS_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "trade_price_bars": TRADE_PRICE_BARS_SQL,
+    "customer_portfolios": CUSTOMER_PORTFOLIOS_SQL,
+    "log_health_report": LOG_HEALTH_REPORT_SQL,
+    "producer_retries": RECORDS_WITHOUT_RETRIES_SQL,
+    "compact_changelogs": COMPACT_CHANGELOGS_SQL,
+    "beer_sales_from_latest": BEER_SALES_FROM_LATEST_SQL,
     "decode_beer_sales": DECODE_BEER_SALES_SQL,
     "beer_sale_rejects": BEER_SALE_REJECTS_SQL,
     "repair_beer_timestamps": REPAIR_BEER_TIMESTAMPS_SQL,

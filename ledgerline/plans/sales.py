@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators import decode, sales as S
 from ledgerline.session import new_work_dir
 from ledgerline.sources.logs import read_log, table_path
+from ledgerline.streaming.positions import is_newer, latest_positions
+
+# Moment at which a job is taken to have begun following the log from its end.
+START_AT = "2024-03-18 00:00:00"
 
 
 def beer_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,16 @@ def route_beer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_sales(beer_log(spark, data_dir))
 
 
+def sales_from_latest(spark: SparkSession, data_dir: str, start: str = START_AT) -> DataFrame:
+    """Routed sales behind the newest position that the log had at ``start``.
+
+    What a job leaves that began to follow the log at that moment."""
+    log = beer_log(spark, data_dir)
+    # One row per log partition.
+    reached = {r.partition: r.committed for r in latest_positions(log, start).collect()}
+    return routed_sales(log.where(is_newer(reached)))
+
+
 def run_beer_sales_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Run the beer sale job: one checked and time-repaired table, then the
     time errors, the rejects and both sales logs from it."""

@@ -121,6 +121,16 @@ def enriched_trade_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _names(spark, data_dir), _news(spark, data_dir))
 
 
+def trade_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price bars of every symbol."""
+    return T.price_bars(_trades(spark, data_dir))
+
+
+def customer_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's holdings with their cost and present value."""
+    return T.customer_portfolios(_trades(spark, data_dir), _names(spark, data_dir))
+
+
 def _published(spark: SparkSession, log_dir: str) -> DataFrame:
     """Records of a published log under the position they were read from."""
     records = spark.read.schema("sourcePartition int, offset bigint, key string, value string").parquet(log_dir)

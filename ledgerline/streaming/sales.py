@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import decode, sales as S, sequences
 from ledgerline.sources.logs import read_log_stream
-from ledgerline.streaming import sinks
+from ledgerline.streaming import positions, sinks
 
 
 def outputs(out_dir: str) -> dict[str, str]:
-    names = [S.DOMESTIC, S.INTERNATIONAL, "rejects", "time_errors", "last_valid_time"]
+    names = [S.DOMESTIC, S.INTERNATIONAL, "rejects", "time_errors", "last_valid_time", "start_positions"]
     return {n: f"{out_dir.rstrip('/')}/{n}" for n in names}
 
 
@@ -69,10 +69,26 @@ def _sales_batch(out: dict[str, str], chunk_offsets: int):
 
 def start_beer_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = 1, available_now: bool = True,
-                            chunk_offsets: int = 1 << 20):
+                            chunk_offsets: int = 1 << 20, from_latest: bool = False, latest_at: str | None = None):
+    """Route the sales of a log as they arrive.
+
+    ``from_latest`` begins behind the newest record of the first start, or of
+    the moment ``latest_at`` (UTC date-time text). Earlier records don't count
+    then, not even to repair an invalid record time.
+    """
     out = outputs(out_dir)
-    log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    if from_latest:
+        log = positions.read_new_records(spark, source, out["start_positions"], latest_at, max_files_per_trigger)
+    else:
+        log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = (log.writeStream.foreachBatch(_sales_batch(out, chunk_offsets))
               .option("checkpointLocation", f"{checkpoint_dir}/beer-sales"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_routed_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Domestic and international sales of all batches."""
+    out = outputs(out_dir)
+    return (sinks.read_batches(spark, out[S.DOMESTIC])
+            .unionByName(sinks.read_batches(spark, out[S.INTERNATIONAL])).select(*S.ROUTED_ROW))

@@ -79,6 +79,20 @@ def completed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def publish(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next whole version of the table at ``root`` and return its number.
+
+    Versions appear in one step and old ones stay, so readers always see a whole table."""
+    version = max(completed_batches(df.sparkSession, root), default=-1) + 1
+    write_batch_once(df, root, version)
+    return version
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of a table written by :func:`publish`."""
+    return spark.read.parquet(batch_path(root, completed_batches(spark, root)[-1]))
+
+
 def state_log(spark: SparkSession, updates_root: str, schema: str, snapshots_root: str | None = None,
               up_to_batch: int | None = None) -> DataFrame:
     """The latest snapshot and the change batches after it, with ``batch``.

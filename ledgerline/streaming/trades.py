@@ -37,7 +37,7 @@ NEWS_SCHEMA = ("partition int, offset bigint, timestamp timestamp, industryKey s
 def outputs(out_dir: str) -> dict[str, str]:
     names = ["volume_updates", "volume_snapshots", "top_symbols", "sessions", "customer_messages",
              "news_messages", "rejects",
-             "name_changes", "name_snapshots", "news_changes"]
+             "name_changes", "name_snapshots", "news_changes", "news_snapshots"]
     return {n: f"{out_dir.rstrip('/')}/{n}" for n in names}
 
 
@@ -173,30 +173,54 @@ def news_during(sessions: DataFrame, news: DataFrame) -> DataFrame:
         news.where((F.col("timestamp") > F.lit(ends["first"])) & (F.col("timestamp") <= F.lit(ends["last"]))))
 
 
-def _message_batch(out: dict[str, str]):
+def news_changes(spark: SparkSession, out: dict[str, str]) -> DataFrame:
+    """The decoded news changes that sessions not yet enriched can need."""
+    return sinks.state_log(spark, out["news_changes"], NEWS_SCHEMA, out["news_snapshots"]).drop("batch")
+
+
+def _compact_news(spark: SparkSession, out: dict[str, str], sessions: DataFrame, every: int) -> None:
+    """Replace the news changes by a compacted snapshot after every so many batches of them.
+
+    Sessions are final in the order of their ends. Later ones therefore need
+    the news of an earlier moment than the last end no more. Readers of the
+    changes before stay on their files.
+    """
+    batches = sinks.completed_batches(spark, out["news_changes"])
+    compacted = sinks.completed_batches(spark, out["news_snapshots"])
+    if not batches or batches[-1] - (compacted[-1] if compacted else -1) < every:
+        return
+    last = sessions.agg(F.max("sessionEnd").alias("end")).first()["end"]
+    if last is not None:
+        kept = tables.compact_changelog(news_changes(spark, out), "industryKey", F.lit(last))
+        sinks.write_batch_once(kept, out["news_snapshots"], batches[-1])
+
+
+def _message_batch(out: dict[str, str], compact_every: int):
     def handle(sessions: DataFrame, batch_id: int) -> None:
         spark = sessions.sparkSession
         names = tables.latest_customer_names(_name_changes(spark, out))
-        news = sinks.state_log(spark, out["news_changes"], NEWS_SCHEMA).drop("batch")
+        news = news_changes(spark, out)
         sessions = sessions.persist()
         try:
             sinks.write_batch_once(T.customer_session_messages(sessions, names),
                                    out["customer_messages"], batch_id)
             sinks.write_batch_once(T.news_session_messages(sessions, news_during(sessions, news)),
                                    out["news_messages"], batch_id)
+            _compact_news(spark, out, sessions, compact_every)
         finally:
             sessions.unpersist()
     return handle
 
 
-def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                         compact_every: int = SNAPSHOT_EVERY):
     """Enrich each new batch of final sessions from the tables of
     :func:`start_lookup_streams` as they are then."""
     out = outputs(out_dir)
     schema = "customerId string, symbol string, industry string, sessionStart timestamp, " \
              "sessionEnd timestamp, count bigint"
     sessions = spark.readStream.schema(schema).parquet(out["sessions"])
-    writer = (sessions.writeStream.foreachBatch(_message_batch(out))
+    writer = (sessions.writeStream.foreachBatch(_message_batch(out, compact_every))
               .option("checkpointLocation", f"{checkpoint_dir}/messages"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import orders, purchases, reference_sql, sales, trades
+from ledgerline.plans import logs, orders, purchases, reference_sql, sales, trades
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import TABLES
 
@@ -42,6 +42,13 @@ QUERIES = {
     "customer_session_messages": trades.customer_session_messages,
     "news_session_messages": trades.news_session_messages,
     "enriched_trade_sessions": trades.enriched_trade_sessions,
+    "bought_together": purchases.bought_together,
+    "trade_price_bars": trades.trade_price_bars,
+    "customer_portfolios": trades.customer_portfolios,
+    "log_health_report": logs.log_health_report,
+    "producer_retries": logs.records_without_retries,
+    "compact_changelogs": logs.compact_changelogs,
+    "beer_sales_from_latest": sales.sales_from_latest,
     "decode_beer_sales": sales.decode_beer_sales,
     "beer_sale_rejects": sales.beer_sale_rejects,
     "repair_beer_timestamps": sales.repair_beer_timestamps,
