@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from ledgerline.llm.tables import read_documents
 from ledgerline.session import new_work_dir
@@ -37,6 +37,7 @@ MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 5000
+CHARACTERS_AT_ONCE = 1 << 21
 END_ID = 1
 
 
@@ -139,7 +140,7 @@ class WordEncoder:
             (plain if word.decode().lower().isalpha() else others).append(word)
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self._encoded([b" ".join(part)])[0].ids, "<u4")
             stops = np.flatnonzero(self.ends_word[ids]) + 1
             if len(stops) != len(part):
                 others += part
@@ -148,15 +149,30 @@ class WordEncoder:
             for word, stop in zip(part, stops.tolist()):
                 self.known[word] = ids[start:stop].tobytes()
                 start = stop
-        for word, found in zip(others, self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)):
+        for word, found in zip(others, self._encoded(others)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the new words of many texts at once."""
-        words: set[bytes] = set()
-        for text in texts:
-            words.update(self._words(text))
-        self._know(words)
+    def _encoded(self, texts: list[bytes]) -> list[Encoding]:
+        """The library's tokens without their places in the texts, which take it about half of the time."""
+        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. Words are looked up once, and the new words of many texts are learnt together."""
+        start = 0
+        while start < len(texts):
+            split, characters, new = [], 0, set()
+            while start < len(texts) and characters < CHARACTERS_AT_ONCE:
+                words = self._words(texts[start])
+                ids = list(map(self.known.get, words))
+                missing = [i for i, x in enumerate(ids) if x is None] if None in ids else []
+                new.update([words[i] for i in missing])
+                split.append((ids, [(i, words[i]) for i in missing]))
+                characters, start = characters + len(texts[start]), start + 1
+            self._know(new)
+            for ids, missing in split:
+                for i, word in missing:
+                    ids[i] = self.known[word]
+                yield np.frombuffer(b"".join(ids), "<u4")
 
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
@@ -176,13 +192,7 @@ class WordEncoder:
             known[word] = known[word[:n]] + known[word[n:]]
 
     def encode(self, text: str) -> np.ndarray:
-        words = self._words(text)
-        try:
-            found = b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._know(set(words))
-            found = b"".join(map(self.known.__getitem__, words))
-        return np.frombuffer(found, "<u4")
+        return next(self.encode_all([text]))
 
 
 def _encoder(path: str, made: dict = {}) -> WordEncoder:
@@ -213,9 +223,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         doc_ids, ends, blocks, total = [], [], [], 0
         held, held_ids = [], 0
         for frame in frames:
-            encoder.prepare([text or "" for text in frame["text"]])
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encoder.encode(text or ""), np.uint32(END_ID))
+            encoded = encoder.encode_all([text or "" for text in frame["text"]])
+            for doc_id, found in zip(frame["doc_id"], encoded):
+                ids = np.append(found, np.uint32(END_ID))
                 total += len(ids)
                 doc_ids.append(doc_id)
                 ends.append(total)
