@@ -1,11 +1,12 @@
 """Personal data in texts: fixed patterns, and identifiers learnt from context.
 
 Mail addresses, network addresses, card and phone numbers follow fixed
-patterns. They are also the seeds of a bootstrap: the words around them form
-lexical patterns, patterns and values form a graph, and scores pass between
-the two sides. A pattern counts every word it surrounds anywhere, so common
-words are no evidence. A value no fixed pattern knows is reported as ``id`` when the
-patterns around it are reliable, wherever in the corpus it stands.
+patterns. They are also the seeds of a bootstrap, together with long random
+strings such as access tokens: the words around them form lexical patterns,
+patterns and values form a graph, and scores pass between the two sides. A
+pattern counts every word it surrounds anywhere, so common words are no
+evidence. A value no fixed pattern knows, random or not, is reported as ``id``
+when the patterns around it are reliable, wherever in the corpus it stands.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ TOKEN_END = re.compile(r"[\w-]*")
 
 CONTEXT_CHARS = 80
 MIN_DIGITS = 4
+LETTERS = re.compile(r"[A-Za-z]+")
+RANDOM_CHARS = 20
+RANDOM_CHANGES = 4  # runs of letters, and of digits, in a random string
 ROUNDS = 3
 MIN_SEEDS = 3  # distinct seeds that a pattern needs
 CONFIDENCE = 0.8
@@ -96,6 +100,12 @@ def number_tokens(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tupl
             yield start, end
 
 
+def looks_random(word: str) -> bool:
+    """Whether a word is as long and mixes letters and digits as often as a random string."""
+    return (len(word) >= RANDOM_CHARS and len(DIGITS.findall(word)) >= RANDOM_CHANGES
+            and len(LETTERS.findall(word)) >= RANDOM_CHANGES)
+
+
 def contexts(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns of a span: two words before it, one word on either side."""
     before = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:]
@@ -151,7 +161,7 @@ def surroundings(text: str, parts: WordParts) -> np.ndarray:
 
 
 _SPAN = "struct<start: long, end: long, kind: int>"
-_MENTION = "struct<start: long, end: long, value: string, seed: boolean, patterns: array<string>>"
+_MENTION = "struct<start: long, end: long, value: string, fixed: boolean, seed: boolean, patterns: array<string>>"
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -163,8 +173,9 @@ def scan(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 spans = fixed_spans(text)
                 fixed.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-                mentions.append([{"start": a, "end": b, "value": text[a:b], "seed": seed, "patterns": contexts(text, a, b)}
-                                 for seed, found in ((True, [s[:2] for s in spans]), (False, number_tokens(text, spans)))
+                mentions.append([{"start": a, "end": b, "value": text[a:b], "fixed": known,
+                                  "seed": known or looks_random(text[a:b]), "patterns": contexts(text, a, b)}
+                                 for known, found in ((True, [s[:2] for s in spans]), (False, number_tokens(text, spans)))
                                  for a, b in found])
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_hash": frame["text_hash"],
                                 "fixed": fixed, "mentions": mentions})
@@ -209,14 +220,17 @@ def pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def reliable_values(scanned: DataFrame, docs: DataFrame) -> DataFrame:
-    """(value) of the identifiers that reliable patterns surround, seeds left out.
+    """(value) of the identifiers that reliable patterns surround, those of fixed patterns left out.
 
     A pattern's confidence is the score of the values it surrounds, out of all
     words it surrounds in ``docs`` and one more counted as wrong; a value's score
-    is the chance that at least one of its patterns is right. Seeds keep score one.
+    is the chance that at least one of its patterns is right. Seeds count as
+    score one for their patterns, but a random string is reported by its
+    patterns alone.
     """
-    edges = stored(scanned.select(F.inline("mentions")).select("value", "seed", F.explode("patterns").alias("pattern"))
-                   .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n")), "pattern-graph")
+    edges = stored(scanned.select(F.inline("mentions")).select("value", "fixed", "seed", F.explode("patterns").alias("pattern"))
+                   .groupBy("pattern", "value").agg(F.max("fixed").alias("fixed"), F.max("seed").alias("seed"),
+                                                    F.count("*").alias("n")), "pattern-graph")
     # Only patterns that enough seeds share can ever become reliable.
     useful = stored(edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds"))
                     .where(F.col("seeds") >= MIN_SEEDS), "useful-patterns")
@@ -231,14 +245,14 @@ def reliable_values(scanned: DataFrame, docs: DataFrame) -> DataFrame:
         every = F.greatest("numbers", F.coalesce("total", F.lit(0)))
         patterns = stored(sums.join(totals, "pattern", "left").select(
             "pattern", (F.col("right") / (every + 1)).alias("confidence")), "pattern-scores")
-        values = stored(edges.where("not seed").join(patterns, "pattern").groupBy("value").agg(
+        values = stored(edges.where("not fixed").join(patterns, "pattern").groupBy("value").agg(
             (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("score")), "value-scores")
     return values.where(F.col("score") >= CONFIDENCE).select("value")
 
 
 def learnt_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, learnt) with the learnt spans of each text that has some."""
-    mentions = scanned.select("doc_id", "text_hash", F.inline("mentions")).where("not seed")
+    mentions = scanned.select("doc_id", "text_hash", F.inline("mentions")).where("not fixed")
     found = mentions.join(reliable_values(scanned, docs), "value", "left_semi")
     span = F.struct("start", "end", F.lit(KINDS.index("id")).alias("kind"))
     return stored(found.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("learnt")), "learnt-spans")

@@ -10,7 +10,7 @@ import random
 import re
 
 from ledgerline.llm import personal_data as pii
-from tests.llm.builders import SCHEMA, documents
+from tests.llm.builders import SCHEMA, documents, prose
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -70,6 +70,17 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert masked[first].n_chars == len(masked[first].text)
 
 
+def test_tokens_are_learnt_and_lead_to_other_forms(spark):
+    rng = random.Random(6)
+    hidden = [prose(n, 30) + f' token = "{rng.randbytes(20).hex()}" ' + prose(n + 99, 9) for n in range(40)]
+    other = ['set token = "pass-2024-77" here', "build 12345678 of " + prose(7, 9), f"see {rng.randbytes(20).hex()} there"]
+    found = {r.doc_id: r.spans for r in pii.personal_data_report(documents(spark, hidden + other)).collect()}
+    for n, text in enumerate(hidden):
+        start = text.index('"') + 1
+        assert found[n] == f"id:{start}:{start + 40}"
+    assert [found[40 + i] for i in range(3)] == ["id:13:25", "", ""]
+
+
 def test_surroundings_hold_the_contexts_of_every_word():
     text = 'Pay (12345) now, from "KX-99" to 77001. The end'
     found = set(pii.surroundings(text, pii.WordParts()).tolist())
