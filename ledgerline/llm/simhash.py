@@ -4,8 +4,9 @@ Every text gets a 64-bit fingerprint of its word shingles. To find the
 fingerprints that differ in few bits, each is mapped to the bit counts of its
 32 two-bit segments. The Manhattan distance of two such vectors never exceeds
 the number of differing bits. The vector is cut into bands, so that a pair
-within the limit has distance one or less in at least one band; a grid join
-over the bands' cells finds those pairs, and the exact bit distance decides.
+within the limit has distance two or less in at least one band. Each side is
+filed under its own cell of the band and all cells at distance one, where the
+two meet, and the exact bit distance decides.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def _bands(max_bits: int) -> list[range]:
-    """The fewest bands of segments of which one must be within distance one."""
-    count = max_bits // 2 + 1
+    """The fewest bands of segments of which one must be within distance two."""
+    count = max_bits // 3 + 1
     edges = [SEGMENTS * i // count for i in range(count + 1)]
     return [range(a, b) for a, b in zip(edges, edges[1:])]
 
@@ -70,11 +71,19 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _one_more(counts: Column, segment: int) -> Column:
-    """The vector with one more bit in a segment, or null if the segment is full."""
-    count = F.shiftrightunsigned(counts, 2 * segment).bitwiseAND(F.lit(3))
-    return (F.when(count == 0, counts.bitwiseXOR(F.lit(_signed(1 << (2 * segment)))))
-            .when(count == 1, counts.bitwiseXOR(F.lit(_signed(3 << (2 * segment))))))
+def _cells(counts: Column, band: range) -> Column:
+    """The cell of a vector in a band and those that differ by one bit in one segment.
+
+    A segment holds 0, 1 or 2 as two binary digits: changing the lower turns 0
+    into 1 and back, changing both turns 1 into 2 and back.
+    """
+    own = counts.bitwiseAND(F.lit(_mask(band)))
+    cells = [own]
+    for segment in band:
+        count = F.shiftrightunsigned(counts, 2 * segment).bitwiseAND(F.lit(3))
+        for digits, other in ((1, 2), (3, 0)):
+            cells.append(F.when(count != other, own.bitwiseXOR(F.lit(_signed(digits << (2 * segment))))))
+    return F.array_compact(F.array(*cells))
 
 
 def _segment_counts(bits: Column) -> Column:
@@ -86,28 +95,15 @@ def _segment_counts(bits: Column) -> Column:
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits.
-
-    Of two cells at distance one, the one with fewer bits looks up the other,
-    so every fingerprint is looked up in its own cells and those with one more bit.
-    """
-    prints = prints.select("print", _segment_counts(F.col("print")).alias("counts"))
-    cells, lookups = [], []
-    for number, band in enumerate(_bands(max_bits)):
-        mask = F.lit(_mask(band))
-        own = F.col("counts").bitwiseAND(mask)
-        cells.append(F.struct(F.lit(number).alias("band"), own.alias("cell")))
-        lookups.append(cells[-1])
-        for segment in band:
-            more = _one_more(F.col("counts"), segment)
-            lookups.append(F.when(more.isNotNull(), F.struct(
-                F.lit(number).alias("band"), more.bitwiseAND(mask).alias("cell"))))
-    grid = prints.select(F.col("print").alias("a"), F.inline(F.array(*cells)))
-    asked = (prints.select(F.col("print").alias("b"), F.explode(F.array_compact(F.array(*lookups))).alias("x"))
-             .select("b", "x.band", "x.cell"))
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits."""
+    counts = _segment_counts(F.col("print"))
+    cells = F.array(*[F.struct(F.lit(number).cast("byte").alias("band"), _cells(F.col("counts"), band).alias("cells"))
+                      for number, band in enumerate(_bands(max_bits))])
+    filed = (prints.select("print", counts.alias("counts")).select("print", F.inline(cells))
+             .select("print", "band", F.explode("cells").alias("cell")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (grid.join(asked, ["band", "cell"]).where((F.col("a") != F.col("b")) & near)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return (filed.withColumnRenamed("print", "a").join(filed.withColumnRenamed("print", "b"), ["band", "cell"])
+            .where((F.col("a") < F.col("b")) & near).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
