@@ -2,7 +2,8 @@
 
 Everything runs as DataFrame operations. Arguments are parsed into VARIANT
 values, whose object keys are sorted, so that writing them gives canonical
-JSON: sorted keys, no white space, and the same text for equal values.
+JSON: sorted keys, no white space and one way to write each text. A number
+keeps its kind: 100 and 1e2 stay apart, as 100 and 100.0.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.json_fields import parse_json
 from ledgerline.llm.tables import stored
 
 # Variant kinds that satisfy a parameter's type.
 KINDS = {
     "string": ["STRING"],
-    "integer": ["BIGINT"],
+    "integer": ["BIGINT", "DECIMAL", "DOUBLE"],  # without a fraction
     "number": ["BIGINT", "DECIMAL", "DOUBLE"],
     "boolean": ["BOOLEAN"],
     "array": ["ARRAY"],
@@ -35,9 +37,12 @@ def _faults_of_tool(parameters: dict[str, tuple[str, bool]]) -> Column:
     faults = []
     for name, (kind, required) in sorted(parameters.items()):
         path = name.replace("\\", "\\\\").replace("'", "\\'")
-        found = _kind(f"try_variant_get(parsed, \"$['{path}']\", 'variant')")
+        value = f"try_variant_get(parsed, \"$['{path}']\", 'variant')"
+        fits = _kind(value).isin(KINDS[kind])
+        if kind == "integer":
+            fits = fits & F.expr(f"try_variant_get({value}, '$', 'string')").rlike(r"^-?[0-9]+(\.0*)?$")
         given = F.array_contains(F.json_object_keys("arguments"), name)
-        faults.append(F.when(given & ~F.coalesce(found.isin(KINDS[kind]), F.lit(False)), F.lit(f"{name}: not {kind}")))
+        faults.append(F.when(given & ~F.coalesce(fits, F.lit(False)), F.lit(f"{name}: not {kind}")))
         if required:
             faults.append(F.when(~given, F.lit(f"{name}: missing")))
     unknown = F.array_except(F.json_object_keys("arguments"), F.array(*map(F.lit, parameters)).cast("array<string>"))
@@ -103,7 +108,7 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
                        F.lit(True).alias("answered")))
     linked = (calls.withColumn("called", F.lit(True)).join(call_steps(calls), ["conv_id", "call_id"])
               .join(results, ["conv_id", "call_id"], "full")
-              .withColumn("parsed", F.try_parse_json("arguments")))
+              .withColumn("parsed", parse_json(F.col("arguments"))))
     status = F.when(F.col("called").isNull(), "orphan").when(F.col("answered"), "answered").otherwise("unanswered")
     faults = F.when(F.col("called"), argument_faults(schemas)).otherwise(F.array().cast("array<string>"))
     record = F.expr("""to_json(to_variant_object(named_struct(

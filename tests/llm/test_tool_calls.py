@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from ledgerline.llm.tool_calls import call_steps, link_tool_calls
 
@@ -50,3 +51,42 @@ def test_steps_of_long_chains_forks_and_circles(spark):
 
 def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], SCHEMA), TOOLS).count() == 0
+
+
+def test_whole_arguments_and_integers(spark):
+    given = ['{"a": 1, "b": 5.0}', '{"a": 1, "b": 12345678901234567890}', '{"a": 1, "b": 5.5}', '{"a": 1, "b": 2} and more',
+             '{"a": 1, "b": "5"}', '{"a": 1, "b": 1e2}']
+    calls = [(f"c{i}", "add", text, None) for i, text in enumerate(given)]
+    found = link_tool_calls(spark.createDataFrame([(1, 1, "assistant", "", calls, None)], SCHEMA), TOOLS).collect()
+    assert [r.faults for r in found] == [[], [], ["b: not integer"], ["not a JSON object"], ["b: not integer"], []]
+    assert json.loads(found[3].json)["arguments"] == given[3]
+
+
+def test_links_match_a_plain_version(spark):
+    rng = random.Random(2)
+    rows = []
+    for conv in range(12):
+        for turn in range(10):
+            if turn % 2:
+                rows.append((conv, turn, "tool", f"r{turn}", None, f"c{rng.randrange(8)}"))
+            else:
+                calls = [(f"c{rng.randrange(8)}", "now", "{}", rng.choice([None, f"c{rng.randrange(8)}"])) for _ in range(2)]
+                rows.append((conv, turn, "assistant", "", calls, None))
+    expected = {}
+    for conv in range(12):
+        calls, results = {}, {}
+        for _, turn, _, text, made, answers in (r for r in rows if r[0] == conv):
+            for call, _, _, after in sorted(made or [], key=lambda c: (c[0], c[3] is not None, c[3])):
+                calls.setdefault(call, (turn, after))
+            if answers:
+                results.setdefault(answers, text)
+        for call in calls.keys() | results.keys():
+            step, at = (0, call) if call in calls else (None, None)
+            while at and calls[at][1] in calls:
+                step, at = step + 1, calls[at][1]
+                if step > len(calls):
+                    step, at = None, None
+            expected[conv, call] = (step, results.get(call), call in calls)
+    found = link_tool_calls(spark.createDataFrame(rows, SCHEMA), TOOLS).collect()
+    assert {(r.conv_id, r.call_id): (r.step, json.loads(r.json).get("result"), r.status != "orphan")
+            for r in found} == expected
