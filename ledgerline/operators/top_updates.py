@@ -62,13 +62,16 @@ def _replay(trades: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
     ranked = sorted((-shares, symbol) for symbol, shares in totals.items())
     trades = trades.sort_values(["offset", "partition"], kind="stable")
     industry = trades["industry"].iloc[0]
-    tops = []
+    tops, first, top = [], None, None
     for symbol, shares in zip(trades["symbol"], trades["shares"]):
         if symbol in totals:
             del ranked[bisect_left(ranked, (-totals[symbol], symbol))]
         totals[symbol] = int(shares)
         insort(ranked, (-totals[symbol], symbol))
-        tops.append([{"symbol": s, "shares": -v, "industry": industry} for v, s in ranked[:TOP_N]])
+        if ranked[:TOP_N] != first:  # most trades leave the top as it is, and share one list
+            first = ranked[:TOP_N]
+            top = [{"symbol": s, "shares": -v, "industry": industry} for v, s in first]
+        tops.append(top)
     return pd.DataFrame({"partition": trades["partition"].astype("int32").to_numpy(),
                          "offset": trades["offset"].astype("int64").to_numpy(),
                          "industry": industry, "top": tops})

@@ -65,10 +65,11 @@ def top_symbols(volumes: DataFrame, n: int = TOP_N) -> DataFrame:
                 e["industry"].alias("industry"))).alias("top")))
 
 
-def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+def top_symbols_updates(trades: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
     """Each industry's top five after every trade: one row per trade with
     the top five of the traded symbol's first-seen industry. See
-    :mod:`ledgerline.operators.top_updates`."""
+    :mod:`ledgerline.operators.top_updates`. A chunk spans this many offsets
+    of every log partition and is replayed in one worker's memory."""
     from ledgerline.operators import top_updates
     updates = share_volume_updates(trades, chunk_offsets)
     return top_updates.top_symbols_updates(

@@ -28,6 +28,7 @@ from ledgerline.streaming import sinks
 
 
 SNAPSHOT_EVERY = 50
+TOP_SCHEMA = "industry string, top array<struct<symbol: string, shares: bigint, industry: string>>"
 VOLUME_SCHEMA = "symbol string, shares bigint, industry string"
 NAME_SCHEMA = "customerId string, partition int, offset bigint, deleted boolean, name string"
 NEWS_SCHEMA = ("partition int, offset bigint, timestamp timestamp, industryKey string, deleted boolean, "
@@ -227,9 +228,11 @@ def start_message_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str,
 
 
 def latest_top_symbols(spark: SparkSession, top_root: str) -> DataFrame:
-    """The current top five per industry: those of the last batch."""
-    last = sinks.completed_batches(spark, top_root)[-1]
-    return spark.read.parquet(sinks.batch_path(top_root, last))
+    """The current top five per industry: those of the last batch; empty before the first."""
+    batches = sinks.completed_batches(spark, top_root)
+    if not batches:
+        return spark.createDataFrame([], TOP_SCHEMA)
+    return spark.read.schema(TOP_SCHEMA).parquet(sinks.batch_path(top_root, batches[-1]))
 
 
 def read_volume_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
