@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.minhash import WORDS_KEPT, mix
+from ledgerline.llm.minhash import mix
 from ledgerline.llm.tables import read_documents, stored
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -43,6 +43,7 @@ RANDOM_CHANGES = 4  # runs of letters, and of digits, in a random string
 ROUNDS = 3
 MIN_SEEDS = 3  # distinct seeds that a pattern needs
 CONFIDENCE = 0.8
+WORDS_KEPT = 150_000
 SLOT_BITS = 23  # of the table that tells which patterns to count
 
 

@@ -13,7 +13,7 @@ from ledgerline.session import new_work_dir
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXTS_PER_BATCH = 4000
+TEXTS_PER_BATCH = 2000
 
 
 def bound_batches(spark: SparkSession) -> None:
