@@ -204,3 +204,19 @@ def purchase_event_time(purchases: DataFrame, zone: str = "UTC") -> DataFrame:
     timed = purchase_event_millis(purchases, zone)
     return timed.select("partition", "offset", "eventTime",
                         (F.unix_millis("timestamp") - F.unix_millis("eventTime")).alias("lateness"))
+
+
+def sales_report(purchases: DataFrame) -> DataFrame:
+    """Purchases, items, revenue and customers per day, store and department, with subtotals.
+
+    Subtotals have null in the columns they sum over. A customer's purchases in
+    one department are added up first, so the subtotals are made from fewer
+    rows and each customer counts once in every one of them.
+    """
+    revenue = F.sum(F.col("price") * F.col("quantity"))
+    by_customer = purchases.groupBy(F.to_date("date").alias("day"), "storeId", "department", "customerId").agg(
+        F.count("*").alias("purchases"), F.sum(F.col("quantity").cast("bigint")).alias("items"),
+        revenue.cast("decimal(38,4)").alias("revenue"))
+    return by_customer.rollup("day", "storeId", "department").agg(
+        F.sum("purchases").alias("purchases"), F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.countDistinct("customerId").alias("customers"))

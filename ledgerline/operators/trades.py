@@ -256,3 +256,41 @@ def customer_portfolios(trades: DataFrame, names: DataFrame) -> DataFrame:
     return with_customer_names(valued, names).select(
         "customerId", "symbol", "customerName", "bought", "sold", "position", "netPaid", "lastPrice", "marketValue",
         (F.col("marketValue") - F.col("netPaid")).cast("decimal(38,4)").alias("gain"))
+
+
+def news_trading_response(news: DataFrame, trades: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """Trades and shares of an industry in the hour before and the hour after each of its news items.
+
+    Time is cut into buckets as long as the span, so each hour is the end of one
+    bucket and the start of the next. Running sums within the buckets, read where
+    an hour begins and ends, give its totals. No trade is paired with a news
+    item, so many items in a busy hour cost no more than a few.
+    """
+    amounts = ["trades", "shares"]
+    moments = news.where(~F.col("deleted")).select(F.col("industryKey").alias("industry"), "timestamp").distinct()
+    # Where a span begins, what is left of its bucket counts; where it ends, what came so far.
+    edges = F.array(*[F.struct(F.timestamp_micros(F.unix_micros("timestamp") + shift * span_seconds * times.MICROS_PER_SECOND)
+                               .alias("at"), F.lit(shift).alias("shift")) for shift in (-1, 0, 1)])
+    points = moments.select("industry", "timestamp", F.inline(edges))
+    traded = trades.groupBy("industry", F.col("eventTime").alias("at")).agg(
+        F.count("*").alias("trades"), F.sum(F.col("shares").cast("bigint")).alias("shares"))
+    rows = (points.unionByName(traded, allowMissingColumns=True)
+            .withColumn("bucket", times.time_bucket(F.col("at"), span_seconds)))
+    whole = Window.partitionBy("industry", "bucket")
+    # An edge comes before the trades of its own moment: spans include their start and exclude their end.
+    earlier = whole.orderBy("at", F.col("shift").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def sums(name: str) -> dict[str, Column]:
+        so_far, total = F.coalesce(F.sum(name).over(earlier), F.lit(0)), F.coalesce(F.sum(name).over(whole), F.lit(0))
+        return {f"{name}_so_far": so_far, f"{name}_left": total - so_far}
+
+    def added(name: str, start: int) -> Column:
+        return F.sum(F.when(F.col("shift") == start, F.col(f"{name}_left"))
+                     .when(F.col("shift") == start + 1, F.col(f"{name}_so_far")).otherwise(0))
+
+    found = (rows.withColumns({k: v for name in amounts for k, v in sums(name).items()}).where("shift is not null")
+             .groupBy("industry", "timestamp").agg(
+                 *[added(name, start).alias(f"{name}{when}") for when, start in (("Before", -1), ("After", 0)) for name in amounts]))
+    return (news.where(~F.col("deleted")).withColumnRenamed("industryKey", "industry").join(found, ["industry", "timestamp"], "left")
+            .select("partition", "offset", "timestamp", "industry",
+                    *[F.coalesce(f"{name}{when}", F.lit(0)).alias(f"{name}{when}") for when in ("Before", "After") for name in amounts]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import baskets, decode, encode, layout, purchases as P
+from ledgerline.operators import baskets, decode, encode, erasure, layout, purchases as P
 from ledgerline.session import new_work_dir
 from ledgerline.sources.logs import read_log, table_path
 
@@ -96,6 +96,25 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.bought_together(decode.decode_purchases(purchase_log(spark, data_dir)))
 
 
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per day, store and department, with subtotals and a grand total."""
+    return P.sales_report(decode.decode_purchases(purchase_log(spark, data_dir)))
+
+
+def write_erased_purchases(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the purchase table again without what identifies deleted customers."""
+    customers = decode.decode_customer_names(read_log(spark, table_path(data_dir, "customer_log")))
+    erasure.erase_customers(decode.decode_purchases(purchase_log(spark, data_dir)),
+                            erasure.deleted_customers(customers)).write.parquet(out_dir)
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rewritten purchase table, in which deleted customers cannot be identified."""
+    out_dir = new_work_dir(spark, "erased-purchases")
+    write_erased_purchases(spark, data_dir, out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def write_purchases_by_customer(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the purchase log split into eight customer buckets, each ordered
     by customer and arrival."""

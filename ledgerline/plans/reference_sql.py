@@ -348,6 +348,26 @@ CUSTOMER_PORTFOLIOS_SQL = f"""WITH {TRADES_CTE}, {NAMES_CTE},
          (bought - sold) * CAST(lastPrice AS DECIMAL(28,4)) AS marketValue,
          (bought - sold) * CAST(lastPrice AS DECIMAL(28,4)) - netPaid AS gain
   FROM held h JOIN priced USING (symbol) LEFT JOIN names n ON n.customerId = h.customerId"""
+NEWS_TRADING_RESPONSE_SQL = f"""WITH {TRADES_CTE}, {NEWS_CTE},
+  items AS (SELECT *, row_number() OVER () AS item FROM news WHERE NOT deleted)
+  SELECT n.partition, n."offset", n."timestamp", n.industryKey AS industry,
+         count(*) FILTER (t.eventTime < n."timestamp") AS tradesBefore,
+         coalesce(sum(t.shares) FILTER (t.eventTime < n."timestamp"), 0) AS sharesBefore,
+         count(*) FILTER (t.eventTime >= n."timestamp") AS tradesAfter,
+         coalesce(sum(t.shares) FILTER (t.eventTime >= n."timestamp"), 0) AS sharesAfter
+  FROM items n LEFT JOIN trades t ON t.industry = n.industryKey AND t.eventTime >= n."timestamp" - INTERVAL 1 HOUR
+                                     AND t.eventTime < n."timestamp" + INTERVAL 1 HOUR
+  GROUP BY n.item, n.partition, n."offset", n."timestamp", n.industryKey"""
+SALES_REPORT_SQL = f"""WITH {DECODED_PURCHASES_CTE}
+  SELECT CAST(date AS DATE) AS day, storeId, department, count(*) AS purchases, sum(quantity) AS items,
+         sum(CAST(price AS DECIMAL(28,4)) * quantity) AS revenue, count(DISTINCT customerId) AS customers
+  FROM decoded GROUP BY ROLLUP (CAST(date AS DATE), storeId, department)"""
+_ERASED = ["customerId", "keyCustomerId", "firstName", "lastName", "zipCode", "cardNumber"]
+ERASE_DELETED_CUSTOMERS_SQL = f"""WITH {DECODED_PURCHASES_CTE},
+  gone AS (SELECT key FROM customer_log GROUP BY key HAVING arg_max(value IS NULL, ("offset", partition))),
+  marked AS (SELECT *, coalesce(customerId IN (SELECT key FROM gone WHERE key IS NOT NULL), false)
+                       OR coalesce(keyCustomerId IN (SELECT key FROM gone WHERE key IS NOT NULL), false) AS erased FROM decoded)
+  SELECT * REPLACE ({", ".join(f"CASE WHEN NOT erased THEN {c} END AS {c}" for c in _ERASED)}) FROM marked"""
 
 _CHECKED_LOGS = {"purchase_log": CHECKED_PURCHASES, "trade_log": CHECKED_TRADES, "beer_log": CHECKED_BEER,
                  "news_log": _checked_log("news_log", schemas.FINANCIAL_NEWS),
@@ -428,6 +448,9 @@ ALL: dict[str, str] = {
     "bought_together": BOUGHT_TOGETHER_SQL,
     "trade_price_bars": TRADE_PRICE_BARS_SQL,
     "customer_portfolios": CUSTOMER_PORTFOLIOS_SQL,
+    "news_trading_response": NEWS_TRADING_RESPONSE_SQL,
+    "sales_report": SALES_REPORT_SQL,
+    "erase_deleted_customers": ERASE_DELETED_CUSTOMERS_SQL,
     "log_health_report": LOG_HEALTH_REPORT_SQL,
     "producer_retries": RECORDS_WITHOUT_RETRIES_SQL,
     "compact_changelogs": COMPACT_CHANGELOGS_SQL,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import decode, encode, tables, trades as T
+from ledgerline.operators import decode, encode, gains, tables, trades as T
 from ledgerline.session import new_work_dir
 from ledgerline.sources.logs import read_log, table_path, write_log
 
@@ -131,6 +131,21 @@ def customer_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.customer_portfolios(_trades(spark, data_dir), _names(spark, data_dir))
 
 
+def news_trading_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading in an industry around each of its news items."""
+    return T.news_trading_response(_news(spark, data_dir), _trades(spark, data_dir))
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sale of shares earned against the oldest shares bought.
+
+    The share ranges are written once, since they are matched in several passes.
+    """
+    ranges, path = gains.share_ranges(_trades(spark, data_dir)), new_work_dir(spark, "share-ranges")
+    ranges.write.parquet(path)
+    return gains.priced_gains(gains.match_ranges(spark.read.schema(ranges.schema).parquet(path)))
+
+
 def _published(spark: SparkSession, log_dir: str) -> DataFrame:
     """Records of a published log under the position they were read from."""
     records = spark.read.schema("sourcePartition int, offset bigint, key string, value string").parquet(log_dir)

@@ -45,6 +45,9 @@ QUERIES = {
     "bought_together": purchases.bought_together,
     "trade_price_bars": trades.trade_price_bars,
     "customer_portfolios": trades.customer_portfolios,
+    "news_trading_response": trades.news_trading_response,
+    "sales_report": purchases.sales_report,
+    "erase_deleted_customers": purchases.erase_deleted_customers,
     "log_health_report": logs.log_health_report,
     "producer_retries": logs.records_without_retries,
     "compact_changelogs": logs.compact_changelogs,
