@@ -6,7 +6,8 @@ fingerprints that differ in few bits, each is mapped to the bit counts of its
 the number of differing bits. The vector is cut into bands, so that a pair
 within the limit has distance two or less in at least one band. Each side is
 filed under its own cell of the band and all cells at distance one, where the
-two meet, and the exact bit distance decides.
+two meet, and the exact bit distance decides. Where many fingerprints meet, as
+those of lightly edited copies do, only as many pairs are kept as connect them.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import read_documents, stored
+from ledgerline.llm.tables import read_documents, stored, whole_groups
 
 HASH_SEED = 42
 SEGMENTS = 32
+CROWDED = 16  # fingerprints in a cell beyond which not every pair is listed
+ROWS_AT_ONCE = 100_000
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -75,9 +78,10 @@ def _cells(counts: Column, band: range) -> Column:
     """The cell of a vector in a band and those that differ by one bit in one segment.
 
     A segment holds 0, 1 or 2 as two binary digits: changing the lower turns 0
-    into 1 and back, changing both turns 1 into 2 and back.
+    into 1 and back, changing both turns 1 into 2 and back. Segments outside
+    the band hold 3, so that no two bands share a cell.
     """
-    own = counts.bitwiseAND(F.lit(_mask(band)))
+    own = counts.bitwiseOR(F.lit(~_mask(band)))
     cells = [own]
     for segment in band:
         count = F.shiftrightunsigned(counts, 2 * segment).bitwiseAND(F.lit(3))
@@ -94,16 +98,58 @@ def _segment_counts(bits: Column) -> Column:
         upper.bitwiseXOR(bits).bitwiseAND(even))
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of differing bits; numpy would count those of a negative number's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
+def connecting_pairs(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Close pairs that connect all fingerprints which any close pairs connect, fewer than there are fingerprints."""
+    left = prints
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            near = _apart(left, one) <= max_bits
+            found, left = left[near], left[~near]
+            reached.extend(found)
+            yield np.full(len(found), one), found
+
+
+def pairs_in_cells(cells: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Close pairs of each cell; ``cells`` ascend. Of a crowded cell only pairs that connect the same fingerprints."""
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+    sizes = np.diff(starts, append=len(cells))
+    for number in np.flatnonzero(sizes > CROWDED):
+        yield from connecting_pairs(prints[starts[number]:starts[number] + sizes[number]], max_bits)
+    few = np.repeat((sizes > 1) & (sizes <= CROWDED), sizes)
+    cells, prints = cells[few], prints[few]
+    for apart in range(1, CROWDED):
+        at = np.flatnonzero(cells[apart:] == cells[:-apart])
+        if not len(at):
+            break
+        at = at[_apart(prints[at], prints[at + apart]) <= max_bits]
+        yield prints[at], prints[at + apart]
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits."""
-    counts = _segment_counts(F.col("print"))
-    cells = F.array(*[F.struct(F.lit(number).cast("byte").alias("band"), _cells(F.col("counts"), band).alias("cells"))
-                      for number, band in enumerate(_bands(max_bits))])
-    filed = (prints.select("print", counts.alias("counts")).select("print", F.inline(cells))
-             .select("print", "band", F.explode("cells").alias("cell")))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (filed.withColumnRenamed("print", "a").join(filed.withColumnRenamed("print", "b"), ["band", "cell"])
-            .where((F.col("a") < F.col("b")) & near).select("a", "b").distinct())
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits.
+
+    Where more than ``CROWDED`` fingerprints meet, some pairs are left out, but
+    the others connect the same fingerprints. The pairs so grow with the
+    fingerprints, not with their square.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(frames, "cell", ROWS_AT_ONCE):
+            for a, b in pairs_in_cells(group["cell"].to_numpy(), group["print"].to_numpy(), max_bits):
+                apart = a != b
+                yield pd.DataFrame({"a": np.minimum(a, b)[apart], "b": np.maximum(a, b)[apart]})
+
+    cells = F.concat(*[_cells(F.col("counts"), band) for band in _bands(max_bits)])
+    filed = (prints.select("print", _segment_counts(F.col("print")).alias("counts"))
+             .select("print", F.explode(cells).alias("cell")))
+    return (filed.repartition("cell").sortWithinPartitions("cell", "print")
+            .mapInPandas(run, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -119,13 +165,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     firsts = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprint-firsts")
     pairs = close_pairs(firsts, max_bits)
     linked = stored(connected_components(pairs), "fingerprint-groups")
-    labelled = stored(firsts.join(linked.withColumnRenamed("node", "print"), "print", "left")
+    labelled = stored(firsts.join(linked.withColumnRenamed("node", "print").hint("merge"), "print", "left")
                       .select("print", "first_id", F.coalesce("component", "print").alias("component")),
                       "fingerprint-labels")
     smallest = stored(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")),
                       "component-firsts")
-    components = stored(labelled.join(smallest, "component").select("print", "component_id"), "component-ids")
-    return marked.join(components, "print").select(
+    components = stored(labelled.join(smallest.hint("merge"), "component").select("print", "component_id"),
+                        "component-ids")
+    return marked.join(components.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

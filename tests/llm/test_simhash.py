@@ -61,6 +61,18 @@ def test_close_pairs_finds_every_pair_up_to_the_limit(spark):
                          if a < b and (signed[a] ^ signed[b]).bit_count() <= limit}
 
 
+def test_pairs_of_many_close_fingerprints_grow_with_their_number(spark):
+    rng = random.Random(8)
+    prints = {0x0123456789ABCDE ^ sum(1 << b for b in rng.sample(range(63), bits))
+              for bits in (2, 2, 2, 2, 7, 9) for _ in range(300)}
+    frame = spark.createDataFrame([(p,) for p in prints], "print long")
+    found = [(r.a, r.b) for r in simhash.close_pairs(frame, 4).collect()]
+    every = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    assert set(found) <= set(every)
+    assert 10 * len(found) < len(every)
+    assert groups(prints, found) == groups(prints, every)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     hub = [(1000, 1000 + i) for i in range(1, 300)] + [(5, 5), (7, 9)]
