@@ -5,8 +5,10 @@ Here every trade reports at once: the new bounds and count of the session it is
 in, and the withdrawal of each session that it extended or merged. Applying all
 changes in order leaves the final sessions.
 
-The open sessions of a (customer, symbol, industry) are kept as state. A
-session closes once the watermark passes its end, and its state goes.
+The open sessions are kept as state. A session closes once the watermark passes
+its end, and its state goes. Most groups have few trades, so a call per
+(customer, symbol, industry) would cost far more than the trades themselves.
+Groups are therefore spread over ``BUCKETS`` buckets, each with one state.
 """
 
 from __future__ import annotations
@@ -25,7 +27,10 @@ from ledgerline.streaming import sinks
 
 CHANGE = ("partition int, offset bigint, customerId string, symbol string, industry string, "
           "sessionStart timestamp, sessionEnd timestamp, count bigint")
-STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
+STATE = ("customers array<string>, symbols array<string>, industries array<string>, "
+         "starts array<bigint>, ends array<bigint>, counts array<bigint>")
+BUCKETS = 256
+PLACE = ["partition", "offset", "micros"]
 
 
 def apply_trade(sessions: list[tuple[int, int, int]], at: int, gap: int) -> tuple[list, list]:
@@ -50,17 +55,21 @@ def session_changes(trades: DataFrame, gap: str = T.SESSION_GAP, lateness: str =
     gap_us = int(times.parse_interval_seconds(gap) * 1_000_000)
 
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = list(zip(*state.get)) if state.exists else []
+        sessions: dict[tuple, list[tuple[int, int, int]]] = {}
+        for *group, start, end, count in zip(*state.get) if state.exists else ():
+            sessions.setdefault(tuple(group), []).append((start, end, count))
         changes = []
         if not state.hasTimedOut:
-            for row in pd.concat(list(frames)).sort_values(["offset", "partition"]).itertuples():
-                sessions, changed = apply_trade(sessions, row.micros, gap_us)
-                changes += [(row.partition, row.offset, *key, *change) for change in changed]
+            trades = pd.concat(list(frames)).sort_values(["offset", "partition"])
+            for partition, offset, at, *names in zip(*(trades[c].tolist() for c in PLACE + T.SESSION_GROUP)):
+                group = tuple(names)
+                sessions[group], changed = apply_trade(sessions.get(group, []), at, gap_us)
+                changes += [(partition, offset, *group, *change) for change in changed]
         closed = state.getCurrentWatermarkMs() * 1000
-        sessions = [s for s in sessions if s[1] > closed]
-        if sessions:
-            state.update(tuple(list(column) for column in zip(*sessions)))
-            state.setTimeoutTimestamp(max(1, min(s[1] for s in sessions) // 1000 - 1, closed // 1000))
+        left = [(*group, *s) for group, held in sessions.items() for s in held if s[1] > closed]
+        if left:
+            state.update(tuple(list(column) for column in zip(*left)))
+            state.setTimeoutTimestamp(max(1, min(s[-2] for s in left) // 1000 - 1, closed // 1000))
         elif state.exists:
             state.remove()
         if changes:
@@ -70,7 +79,9 @@ def session_changes(trades: DataFrame, gap: str = T.SESSION_GAP, lateness: str =
     # A session ends one gap after its last trade, so a trade is late one gap after the lateness.
     allowed = f"{int(times.parse_interval_seconds(lateness) * 1000) + gap_us // 1000} milliseconds"
     changed = (trades.withColumn("micros", F.unix_micros("eventTime")).withWatermark("eventTime", allowed)
-               .select(*T.SESSION_GROUP, "partition", "offset", "eventTime", "micros").groupBy(*T.SESSION_GROUP)
+               .select(*T.SESSION_GROUP, *PLACE, "eventTime",
+                       F.pmod(F.xxhash64(*T.SESSION_GROUP), F.lit(BUCKETS)).alias("bucket"))
+               .groupBy("bucket")
                .applyInPandasWithState(run, "partition int, offset bigint, customerId string, symbol string, "
                                             "industry string, start bigint, end bigint, count bigint",
                                        STATE, "update", GroupStateTimeout.EventTimeTimeout))

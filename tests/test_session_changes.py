@@ -59,3 +59,16 @@ def test_closed_sessions_leave_the_state_and_late_trades_change_nothing(spark, t
     assert {r.offset for r in changes} == {1, 2, 3, 5}
     state = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "session-changes"))
     assert state.count() == 1
+
+
+def test_many_groups_share_few_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "BUCKETS", 2, raising=False)
+    log, rows = str(tmp_path / "log"), [(0, n, (f"c{n % 30}", "S", "food"), n % 30 + n // 30 * 15) for n in range(90)]
+    for part in (rows[:40], rows[40:]):
+        log_frame(spark, [trade_row(o, trade(g[1], g[2], g[0], 5), at(t), p) for p, o, g, t in part]).write.mode(
+            "append").parquet(log)
+        C.start_session_change_stream(spark, log, str(tmp_path), str(tmp_path / "checkpoints"),
+                                      max_files_per_trigger=None).awaitTermination()
+    assert Counter(map(tuple, C.read_session_changes(spark, str(tmp_path)).collect())) == brute_changes(rows)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "session-changes"))
+    assert 1 <= state.count() <= 2
