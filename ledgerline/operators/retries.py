@@ -6,13 +6,16 @@ at nearly the same time. Equal records further apart are separate facts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import times
 
 SPAN_SECONDS = 120
-SLOT = ["partition", "content", "slot"]
+CONTENT = ["partition", "content"]
+SLOT = [*CONTENT, "slot"]
 
 
 def contents(log: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
@@ -28,6 +31,12 @@ def contents(log: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
                       times.floor_div(micros, span_seconds * 1_000_000).alias("slot"))
 
 
+def held_twice(*records: DataFrame) -> DataFrame:
+    """(partition, content) of what occurs more than once in all ``records``; nothing else can be a retry or have one."""
+    keys = reduce(DataFrame.unionByName, [r.select(*CONTENT) for r in records])
+    return keys.groupBy(*CONTENT).agg(F.count("*").alias("_count")).where("_count > 1").drop("_count")
+
+
 def slot_ranges(records: DataFrame) -> DataFrame:
     """The earliest and latest time of each content in each slot."""
     return records.groupBy(*SLOT).agg(F.min("micros").alias("earliest"), F.max("micros").alias("latest"))

@@ -29,20 +29,33 @@ def _retry_batch(out_dir: str):
         spark = batch.sparkSession
         if sinks.is_complete(spark, seen_dir, batch_id):
             return
-        found = R.contents(batch).persist()
+        held: list[DataFrame] = []
+
+        def measured(frame: DataFrame) -> DataFrame:
+            """Keep a table and find its size, so that a small one is sent to the records it is joined with."""
+            held.append(frame.persist())
+            frame.count()
+            return frame
+
         try:
-            repeats = R.repeats_within(found)
+            found = measured(R.contents(batch))
+            seen = []
             if any(b < batch_id for b in sinks.completed_batches(spark, seen_dir)):
                 # One number per hour that the batch touches.
                 hours = found.select(F.explode(F.array(_hour(-1), _hour(1))).alias("hour")).distinct().collect()
-                seen = sinks.read_batches(spark, seen_dir, SEEN).where(
-                    (F.col("batch") < batch_id) & F.col("hour").isin([r.hour for r in hours]))
-                repeats = repeats.unionByName(R.repeats_of(found, seen))
-            kept = batch.select(*ENVELOPE_COLUMNS).join(repeats, ["partition", "offset"], "left_anti")
+                seen = [sinks.read_batches(spark, seen_dir, SEEN).where(
+                    (F.col("batch") < batch_id) & F.col("hour").isin([r.hour for r in hours]))]
+            twice = measured(R.held_twice(found, *seen))
+            suspects = measured(found.join(twice, R.CONTENT, "left_semi"))
+            repeats = R.repeats_within(suspects)
+            for earlier in seen:
+                repeats = repeats.unionByName(R.repeats_of(suspects, earlier.join(twice, R.CONTENT, "left_semi")))
+            kept = batch.select(*ENVELOPE_COLUMNS).join(measured(repeats), ["partition", "offset"], "left_anti")
             sinks.write_batch_once(kept, records_dir, batch_id)
             sinks.write_batch_once(R.slot_ranges(found).withColumn("hour", _hour()), seen_dir, batch_id, ["hour"])
         finally:
-            found.unpersist()
+            for frame in held:
+                frame.unpersist()
     return handle
 
 

@@ -29,6 +29,15 @@ def test_a_whole_log_and_its_own_result(spark):
     assert retries.without_retries(log_frame(spark, [])).count() == 0
 
 
+def test_only_contents_that_occur_again_are_compared(spark):
+    rows = [(0, 1, at(0), "k", "a"), (0, 2, at(900), "k", "a"), (1, 3, at(0), "k", "a"), (0, 4, at(0), None, "b")]
+    first, second = (retries.contents(log_frame(spark, part)) for part in (rows, [(0, 5, at(9), None, "b")]))
+    alone = first.join(retries.held_twice(first), retries.CONTENT)
+    assert sorted(r.offset for r in alone.collect()) == [1, 2]
+    both = first.join(retries.held_twice(first, retries.slot_ranges(second)), retries.CONTENT)
+    assert sorted(r.offset for r in both.collect()) == [1, 2, 4]
+
+
 def test_batches_and_restarts_do_not_matter(spark, tmp_path):
     rows = records(2, 300)
     for first, last in ((0, 90), (90, 100), (100, 300)):
