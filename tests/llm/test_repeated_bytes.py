@@ -76,3 +76,21 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as cuts", "2 as runs", "3 as seed")
     found = sorted((str(r.doc_id), len(r.kept)) for r in repeats.without_repeats(frame).collect())
     assert found == [("1", len(long)), ("1", len(long)), ("5", 0), ("None", len(long))]
+
+
+def test_packed_seeds_keep_every_place_and_fill_only_zeros():
+    seeds = repeats.spread_keys(np.arange(6), np.arange(6))
+    firsts, settled = np.array([0, 1, 32_767, 32_768, 70_000, 2 ** 31 - 1], np.int32), np.array([True, False] * 3)
+    keys, more = repeats.packed(seeds, firsts, settled)
+    assert (keys & repeats.SEED_ALONE == seeds).all() and more.tolist()[:3] == [0, 0, 0]
+    for found, expected in zip(repeats.unpacked(keys, more), (seeds, firsts, settled)):
+        assert found.tolist() == expected.tolist()
+
+
+def test_repeats_late_in_long_texts(spark):
+    passage = prose(3, 30)
+    texts = [prose(1, 12_000, 10 ** 9) + passage, passage + prose(2, 9_000, 10 ** 9) + passage, passage + "."]
+    assert len(texts[1]) > 1 << 16
+    expected = plain({i: t.encode() for i, t in enumerate(texts)})
+    assert [expected[i][1] for i in range(3)] == [0, 2, 1]
+    assert result(documents(spark, texts)) == expected
