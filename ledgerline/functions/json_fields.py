@@ -123,35 +123,41 @@ def field_value(field_variant: Column, field: Field) -> Column:
     return F.try_variant_get(field_variant, "$", field.spark_type)
 
 
-def field_problem(kind: Column, value: Column, field: Field) -> Column:
-    """Short text naming why a field is unacceptable, or null when it is fine.
+def field_fits(kind: Column, value: Column, field: Field) -> Column:
+    """Whether a field is acceptable; never null.
 
     ``kind`` is the field's JSON kind and ``value`` its converted value.
     """
-    name = field.name
     if field.kind == TEXT:
-        ok = kind == "STRING"
-        wrong = f"{name} is not a string"
-    elif field.kind in (INT, LONG):
-        ok = (kind == "BIGINT") & value.isNotNull()
-        wrong = f"{name} is not an integer within {32 if field.kind == INT else 64} bits"
-    elif field.kind == DEC:
+        return kind.eqNullSafe("STRING")
+    if field.kind in (INT, LONG):
+        return kind.eqNullSafe("BIGINT") & value.isNotNull()
+    if field.kind == DEC:
         is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-        ok = is_number & value.isNotNull()
-        wrong = f"{name} is not a number that fits {field.spark_type}"
-    elif field.kind == BOOL:
-        ok = kind == "BOOLEAN"
-        wrong = f"{name} is not a boolean"
-    elif field.kind == TIME:
-        ok = (kind == "STRING") & value.isNotNull()
-        wrong = f"{name} is not a local date-time string"
-    else:
-        raise ValueError(f"unknown field kind {field.kind!r}")
-    return (F.when(kind.isNull(), F.lit(f"missing {name}"))
-            .when(kind == "VOID", F.lit(f"null {name}"))
-            .when(~ok, F.lit(wrong)))
-
-
-def first_problem(problems: list[Column]) -> Column:
-    """The first non-null problem text, or null when there is none."""
-    return F.coalesce(*problems) if len(problems) > 1 else problems[0]
+        return F.coalesce(is_number, F.lit(False)) & value.isNotNull()
+    if field.kind == BOOL:
+        return kind.eqNullSafe("BOOLEAN")
+    if field.kind == TIME:
+        return kind.eqNullSafe("STRING") & value.isNotNull()
+    raise ValueError(f"unknown field kind {field.kind!r}")
+
+
+def _misfit(field: Field) -> str:
+    expected = {TEXT: "a string", INT: "an integer within 32 bits", LONG: "an integer within 64 bits",
+                DEC: f"a number that fits {field.spark_type}", BOOL: "a boolean", TIME: "a local date-time string"}
+    return f"{field.name} is not {expected[field.kind]}"
+
+
+def first_misfit(kinds: list[Column], values: list[Column], fields: list[Field]) -> Column:
+    """Number, from 1, of the first unacceptable field; null when all are fine."""
+    return F.coalesce(*[F.when(~field_fits(kind, value, field), F.lit(number))
+                        for number, (kind, value, field) in enumerate(zip(kinds, values, fields), 1)])
+
+
+def problem_text(number: Column, kind: Column, fields: list[Field]) -> Column:
+    """Short text naming why field ``number``, of JSON kind ``kind``, is unacceptable; null for a null number."""
+    names, misfits = (F.array(*map(F.lit, texts)) for texts in ([f.name for f in fields], map(_misfit, fields)))
+    return (F.when(number.isNull(), F.lit(None))
+            .when(kind.isNull(), F.concat(F.lit("missing "), F.try_element_at(names, number)))
+            .when(kind == "VOID", F.concat(F.lit("null "), F.try_element_at(names, number)))
+            .otherwise(F.try_element_at(misfits, number)))

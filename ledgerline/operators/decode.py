@@ -34,19 +34,19 @@ def _with_fields(df: DataFrame, raw: str, fields: list[J.Field]) -> DataFrame:
     return _with_kinds(parsed, fields)
 
 
-def _checked_fields(fields: list[J.Field]) -> tuple[list[Column], Column]:
-    """Typed columns for ``fields`` and the first problem among them.
+def _with_checked_fields(df: DataFrame, raw: str, fields: list[J.Field]) -> tuple[DataFrame, list[Column], Column]:
+    """``df`` with its parsed fields, their typed columns and the first problem among them.
 
-    Expects the per-field kinds and values already projected as columns
-    (see :func:`_with_kinds`), so each ``schema_of_variant`` runs once per
-    field rather than once per branch of the problem ``CASE``.
+    The number of the unacceptable field and its kind are projections of their
+    own. With a ``CASE`` of texts for every field, the code that Spark generates
+    for a record is more than the JVM compiles, and every row is interpreted.
     """
-    values, problems = [], []
-    for field in fields:
-        kind, value = F.col(f"_kind_{field.name}"), F.col(f"_value_{field.name}")
-        values.append(value.alias(field.name))
-        problems.append(J.field_problem(kind, value, field))
-    return values, J.first_problem(problems)
+    kinds, values = ([F.col(f"_{part}_{field.name}") for field in fields] for part in ("kind", "value"))
+    parsed = (_with_fields(df, raw, fields).withColumn("_misfit", J.first_misfit(kinds, values, fields))
+              .withColumn("_misfit_kind", F.when(F.col("_misfit").isNotNull(),
+                                                 F.try_element_at(F.array(*kinds), F.col("_misfit")))))
+    return (parsed, [value.alias(field.name) for value, field in zip(values, fields)],
+            J.problem_text(F.col("_misfit"), F.col("_misfit_kind"), fields))
 
 
 def _with_kinds(parsed: DataFrame, fields: list[J.Field]) -> DataFrame:
@@ -81,11 +81,9 @@ def _with_key_fields(log: DataFrame) -> DataFrame:
         f"{part}_{field.name}": made for field in schemas.PURCHASE_KEY
         for part, made in (("_kind", J.json_kind(F.col("_key")[field.name])),
                            ("_value", J.field_value(F.col("_key")[field.name], field)))})
-    values, problems = zip(*[(F.col(f"_value_{f.name}"), J.field_problem(
-        F.col(f"_kind_{f.name}"), F.col(f"_value_{f.name}"), f)) for f in schemas.PURCHASE_KEY])
     return read.select("partition", "offset", "timestamp", "key", "value", *[
-        F.when(problem.isNull(), value).alias(alias)
-        for value, problem, alias in zip(values, problems, ["keyCustomerId", "keyDate"])])
+        F.when(J.field_fits(F.col(f"_kind_{f.name}"), F.col(f"_value_{f.name}"), f), F.col(f"_value_{f.name}")).alias(alias)
+        for f, alias in zip(schemas.PURCHASE_KEY, ["keyCustomerId", "keyDate"])])
 
 
 # ---------------------------------------------------------------- purchases
@@ -97,8 +95,7 @@ REJECT_ROW = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
 def check_purchases(log: DataFrame) -> DataFrame:
     """Every purchase log row with its typed key and payload and a reason."""
-    parsed = _with_fields(_with_key_fields(log), "value", schemas.PURCHASE)
-    values, problem = _checked_fields(schemas.PURCHASE)
+    parsed, values, problem = _with_checked_fields(_with_key_fields(log), "value", schemas.PURCHASE)
     return parsed.select(
         "partition", "offset", "timestamp", "key", "value",
         "keyCustomerId", "keyDate",
@@ -117,7 +114,7 @@ def purchase_rejects(log: DataFrame) -> DataFrame:
     return rejected(check_purchases(log), REJECT_ROW)
 
 
-def _keep(checked: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+def _keep(checked: DataFrame, condition: Column, columns: list[str | Column]) -> DataFrame:
     """Rows of ``checked`` meeting ``condition``, projected to ``columns``.
 
     A plain ``where`` would be pushed below the check's projection with the
@@ -128,7 +125,7 @@ def _keep(checked: DataFrame, condition: Column, columns: list[str]) -> DataFram
     downstream (the spend threshold, say) also stay above it instead of being
     pushed down with the field parsing inlined into them.
     """
-    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    kept = F.when(condition, F.array(F.struct(*columns)))
     return checked.select(F.inline(kept))
 
 
@@ -152,6 +149,14 @@ def rejected(checked: DataFrame, columns: list[str]) -> DataFrame:
     return _keep(checked, F.col("reason").isNotNull(), columns)
 
 
+def rejected_or(checked: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
+    """Rejected rows, and the accepted ones that are ``wanted``, in one table for
+    :func:`accepted` and :func:`rejected`; accepted rows go without their raw key and value."""
+    bad = F.col("reason").isNotNull()
+    raw = [F.when(bad, F.col(c)).alias(c) for c in ("key", "value")]
+    return _keep(checked, bad | wanted, [*columns, *raw, "reason"])
+
+
 # ------------------------------------------------------------------- trades
 
 TRADE_ROW = ["partition", "offset", "eventTime", *schemas.STOCK_COLUMNS]
@@ -162,8 +167,7 @@ def check_trades(log: DataFrame) -> DataFrame:
 
     The event time of a trade is the record timestamp, not the order date.
     """
-    parsed = _with_fields(log, "value", schemas.STOCK)
-    values, problem = _checked_fields(schemas.STOCK)
+    parsed, values, problem = _with_checked_fields(log, "value", schemas.STOCK)
     return parsed.select(
         "partition", "offset", "timestamp", "key", "value",
         F.col("timestamp").alias("eventTime"),
@@ -187,8 +191,7 @@ NEWS_ROW = ["partition", "offset", "timestamp", "industryKey", "deleted", "newsI
 
 def check_news(log: DataFrame) -> DataFrame:
     """Every news changelog row; a null value is a deletion, not a reject."""
-    parsed = _with_fields(log, "value", schemas.FINANCIAL_NEWS)
-    values, problem = _checked_fields(schemas.FINANCIAL_NEWS)
+    parsed, values, problem = _with_checked_fields(log, "value", schemas.FINANCIAL_NEWS)
     deleted = F.col("value").isNull()
     industry, news = values
     return parsed.select(
@@ -233,8 +236,7 @@ BEER_ROW = ["partition", "offset", "timestamp", "key", "currency", "totalSale",
 
 def check_beer_sales(log: DataFrame) -> DataFrame:
     """Every beer sale row; the currency is read as its bare conversion rate."""
-    parsed = _with_fields(log, "value", schemas.BEER_PURCHASE)
-    values, problem = _checked_fields(schemas.BEER_PURCHASE)
+    parsed, values, problem = _with_checked_fields(log, "value", schemas.BEER_PURCHASE)
     return parsed.select(
         "partition", "offset", "timestamp", "key", "value", *values,
         _payload_reason(F.col("value"), problem).alias("reason"),
@@ -276,7 +278,7 @@ def check_order_requests(requests: DataFrame, body: str = "body") -> DataFrame:
                      .when(~i_kind.startswith("ARRAY"), F.lit("items is not an array"))
                      .when(~all_integral | items.isNull(),
                            F.lit("items holds a value that is not a 64-bit integer")))
-    problem = F.coalesce(J.field_problem(c_kind, c_value, customer), items_problem)
+    problem = F.coalesce(J.problem_text(J.first_misfit([c_kind], [c_value], [customer]), c_kind, [customer]), items_problem)
     return parsed.select(
         "received_at", F.col(body).alias("body"),
         c_value.alias("customerId"), items.alias("items"),
@@ -298,8 +300,7 @@ def decode_order_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Decode an order-created event log; a record that is not an object with
     string fields ``id`` and ``value`` raises when the plan runs. Columns in
     ``keep`` are carried along."""
-    parsed = _with_fields(log, "value", schemas.CREATED_ORDER)
-    values, problem = _checked_fields(schemas.CREATED_ORDER)
+    parsed, values, problem = _with_checked_fields(log, "value", schemas.CREATED_ORDER)
     reason = _payload_reason(F.col("value"), problem)
     return parsed.select(
         *keep, "key",

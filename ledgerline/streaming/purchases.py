@@ -66,16 +66,16 @@ def read_audit(spark: SparkSession, audit_root: str) -> DataFrame:
 
 def _purchase_batch(out: dict[str, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = decode.check_purchases(batch).persist()
+        # Only what the outputs hold is kept in memory: rejects and purchases above the minimum spend.
+        checked = decode.rejected_or(decode.check_purchases(batch), P.spend() > P.MIN_SPEND, decode.PURCHASE_ROW).persist()
         try:
             sinks.write_batch_once(decode.rejected(checked, decode.REJECT_ROW), out["rejects"], batch_id)
-            masked = P.mask_purchases(decode.accepted(checked, decode.PURCHASE_ROW)).persist()
+            masked = P.mask_purchases(decode.accepted(checked, decode.PURCHASE_ROW))
             sinks.write_batch_once(masked, out[MASKED_FEED], batch_id)
             sinks.write_batch_once(P.purchase_patterns(masked), out["patterns"], batch_id)
             sinks.write_batch_once(P.department_branches(masked).select(*P.BRANCH_ROW),
                                    out["branches"], batch_id)
             upsert_audit(P.employee_purchases(masked), out["audit"], batch_id)
-            masked.unpersist()
         finally:
             checked.unpersist()
     return handle

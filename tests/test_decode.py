@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -117,3 +118,22 @@ def test_text_after_the_object_is_rejected(spark, extra):
     requests = spark.createDataFrame(rows, schemas.ORDER_REQUEST_LOG)
     assert decode.decode_order_requests(requests).count() == 2
     assert [r.body for r in decode.order_request_rejects(requests).collect()] == [body + extra]
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, however often they run."""
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    log = log_frame(spark, [purchase_row(0, purchase())])
+    for checked in (decode.check_purchases(log), decode.decode_purchases(log)):
+        code = debug.codegenString(checked._jdf.queryExecution().executedPlan())
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000
+
+
+def test_rejects_and_wanted_purchases_share_a_table(spark):
+    rows = [purchase_row(0, purchase(price=1.5, quantity=1)), purchase_row(1, purchase(price=500, quantity=1)),
+            purchase_row(2, "{")]
+    kept = decode.rejected_or(decode.check_purchases(log_frame(spark, rows)), P.spend() > 100, decode.PURCHASE_ROW)
+    assert {r.offset: (r.value, r.reason) for r in kept.collect()} == {1: (None, None), 2: ("{", "broken JSON")}
+    assert [r.price for r in decode.accepted(kept, decode.PURCHASE_ROW).collect()] == [500]
+    assert [r.value for r in decode.rejected(kept, decode.REJECT_ROW).collect()] == ["{"]
