producer_retries: file remembered contents by hour in few files

Symptom: Most of the time of producer_retries went into writing what each batch remembers and opening it again in later batches.
Evidence: Every task wrote a small file for every hour it held. On 1.36 million records these writes took 81 of 210 CPU seconds in tasks, and reading the files back took another 64.
Fix: Rows are brought together by hour before they are written; large hours are still split. The digests of a batch are also no longer counted in a job of their own.
Effect: at 1 GB of input CPU 1440 -> 773 s, shuffle 1.47 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 8.02 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 3771 -> 2517 s, shuffle 9.04 -> 13.42 GB, spill 0.00 -> 0.00 GB, read 52.42 -> 47.94 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 1821 -> 695 s, shuffle 1.47 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 8.02 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -22,6 +22,15 @@ def _hour(slot_offset: int = 0):
     return F.floor((F.col("slot") + slot_offset) * R.SPAN_SECONDS / 3600)
 
 
+def by_hour(ranges: DataFrame) -> DataFrame:
+    """Slot ranges with their hour, each hour in as few tasks as its size needs.
+
+    Dealt out by content, every task would write a small file for every hour,
+    and later batches would have to open them all.
+    """
+    return ranges.withColumn("hour", _hour()).hint("rebalance", "hour")
+
+
 def _retry_batch(out_dir: str):
     records_dir, seen_dir = f"{out_dir}/records", f"{out_dir}/seen"
 
@@ -38,7 +47,8 @@ def _retry_batch(out_dir: str):
             return frame
 
         try:
-            found = measured(R.contents(batch))
+            found = R.contents(batch).persist()
+            held.append(found)
             seen = []
             if any(b < batch_id for b in sinks.completed_batches(spark, seen_dir)):
                 # One number per hour that the batch touches.
@@ -52,7 +62,7 @@ def _retry_batch(out_dir: str):
                 repeats = repeats.unionByName(R.repeats_of(suspects, earlier.join(twice, R.CONTENT, "left_semi")))
             kept = batch.select(*ENVELOPE_COLUMNS).join(measured(repeats), ["partition", "offset"], "left_anti")
             sinks.write_batch_once(kept, records_dir, batch_id)
-            sinks.write_batch_once(R.slot_ranges(found).withColumn("hour", _hour()), seen_dir, batch_id, ["hour"])
+            sinks.write_batch_once(by_hour(R.slot_ranges(found)), seen_dir, batch_id, ["hour"])
         finally:
             for frame in held:
                 frame.unpersist()

@@ -46,3 +46,18 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path):
                                   max_files_per_trigger=None).awaitTermination()
     found = [r.offset for r in stream.read_clean_log(spark, str(tmp_path)).collect()]
     assert len(found) == len(set(found)) and set(found) == originals(rows)
+
+
+def test_what_was_seen_is_filed_in_one_file_per_hour(spark, tmp_path):
+    rows = [(offset % 2, offset, at(offset * 60), None, f"v{offset}") for offset in range(600)]
+    log_frame(spark, rows).repartition(4).write.parquet(str(tmp_path / "log"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        stream.start_retry_filter(spark, str(tmp_path / "log"), str(tmp_path), str(tmp_path / "checkpoints"),
+                                  max_files_per_trigger=None).awaitTermination()
+    finally:
+        spark.conf.unset(coalesce)
+    hours = list((tmp_path / "seen" / "batch=0").glob("hour=*"))
+    assert len(hours) >= 10 and all(len(list(hour.glob("*.parquet"))) == 1 for hour in hours)
+    assert spark.read.parquet(str(tmp_path / "seen")).count() == len(rows)
